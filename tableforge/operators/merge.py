@@ -21,7 +21,7 @@ def merge_copies(df: DataFrame, key: str | Sequence[str], order_col: str, column
                  count_col: str | None = None, last_col: str | None = None) -> DataFrame:
     """One row per key: min(order_col) and, per column, the first non-null value in order_col order.
 
-    Ties in ``order_col`` are one arrival; any of the tied values may win.
+    Ties in ``order_col`` are one arrival; among tied values the smallest wins.
     ``count_col`` adds the number of input rows of the key, ``last_col`` the
     latest ``order_col``.  Output columns keep the input order.
     """
@@ -29,7 +29,9 @@ def merge_copies(df: DataFrame, key: str | Sequence[str], order_col: str, column
     cols = [c for c in (columns or df.columns) if c not in keys and c != order_col]
     aggs = [F.min(order_col).alias(order_col)]
     for c in cols:
-        aggs.append(F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order_col))).alias(c))
+        # ties in arrival go to the smallest value, so the result is deterministic
+        order = F.when(F.col(c).isNotNull(), F.struct(F.col(order_col), F.col(c)))
+        aggs.append(F.min_by(F.col(c), order).alias(c))
     if count_col:
         aggs.append(F.count(F.lit(1)).alias(count_col))
     if last_col:

@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableforge.functions import ean13
-from tableforge.functions.text import canonical, valid_hhmm
+from tableforge.functions.text import canonical, python_match_form, valid_hhmm
 from tableforge.operators.joins import broadcast_if_small
 from tableforge.operators.merge import merge_copies
+from tableforge.session import checkpoint_root, run_folder
 from tableforge.sources.retail import (ARTICLES, DATE_LAST, DATE_START, MEMBERS, PAYMENT_TYPES, SALES,
                                        SALES_CHANNELS, STORES, SUPPLIERS, read_table)
 
@@ -150,6 +151,7 @@ def write_silver_sales(spark: SparkSession, folder: str, out_dir: str) -> dict[s
     """Write the cleaned table and the quarantine of rejected id_trans; re-running replaces both."""
     classified = classified_sales(read_table(spark, folder, SALES), read_table(spark, folder, MEMBERS),
                                   read_table(spark, folder, STORES), read_table(spark, folder, ARTICLES))
+    checkpoint_root(spark)
     classified = classified.checkpoint(eager=True)
     valid_path, rejected_path = f"{out_dir}/silver_sales", f"{out_dir}/silver_sales_rejected"
     to_silver(classified).drop("id_categ_n1", "id_proveedor").write.mode("overwrite").parquet(valid_path)
@@ -173,3 +175,113 @@ def silver_articles_from(articles: DataFrame, suppliers: DataFrame) -> DataFrame
 def silver_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned article master of a dataset folder."""
     return silver_articles_from(read_table(spark, folder, ARTICLES), read_table(spark, folder, SUPPLIERS))
+
+
+def dedupe_sales_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per id_trans with copies merged (earliest arrival, first non-null values) and n_copies."""
+    return merged_sales(read_table(spark, folder, SALES))
+
+
+def quarantine_invalid_sales(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Raw sales lines (copies included) breaking a rule, with their sorted reason codes.
+
+    Lines without a reason are written to a valid table and failing lines with
+    their reasons to a quarantine table; together they hold every input row.
+    """
+    checked = with_reference_checks(read_table(spark, folder, SALES), read_table(spark, folder, MEMBERS),
+                                    read_table(spark, folder, STORES), read_table(spark, folder, ARTICLES))
+    checkpoint_root(spark)
+    flagged = checked.withColumn("reasons", rejection_reasons(check_time=True)).checkpoint()
+    target = out_dir or run_folder(spark, "quarantine_invalid_sales")
+    (flagged.where(F.size("reasons") == 0).select(*SALES_COLUMNS)
+     .write.mode("overwrite").parquet(f"{target}/valid"))
+    failing = flagged.where(F.size("reasons") > 0).select("id_trans", "ts_ingesta", "reasons")
+    failing.write.mode("overwrite").parquet(f"{target}/quarantine")
+    return spark.read.parquet(f"{target}/quarantine")
+
+
+def silver_sales(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the cleaned sales table and its quarantine, and return the cleaned table."""
+    checkpoint_root(spark)
+    paths = write_silver_sales(spark, folder, out_dir or run_folder(spark, "silver_sales"))
+    return spark.read.parquet(paths["valid"])
+
+
+def write_silver_articles(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the cleaned article master and return it."""
+    target = (out_dir or run_folder(spark, "silver_articles")) + "/silver_articles"
+    silver_articles(spark, folder).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def _first_non_null_sql(column: str) -> str:
+    return f"arg_min({column}, (ts_ingesta, {column})) FILTER (WHERE {column} IS NOT NULL) AS {column}"
+
+
+def _match_form_sql(column: str) -> str:
+    return (f"regexp_replace(regexp_replace(lower(strip_accents({column})), '^\\s+|\\s+$', '', 'g'), "
+            f"'\\s+', ' ', 'g')")
+
+
+def _canonical_sql(column: str, spellings) -> str:
+    cases = " ".join(f"WHEN '{python_match_form(s)}' THEN '{s}'" for s in spellings)
+    return f"CASE {_match_form_sql(column)} {cases} END"
+
+
+# DuckDB reference for merged sales copies (one row per id_trans).
+MERGED_SALES_SQL = (
+    "SELECT id_trans, "
+    + ", ".join(_first_non_null_sql(c) for c in SALES_COLUMNS if c not in ("id_trans", "ts_ingesta"))
+    + ", min(ts_ingesta) AS ts_ingesta, count(*) AS n_copies FROM trans_ventas GROUP BY id_trans")
+
+# DuckDB reference for the cleaned sales lines, as a CTE named ``silver`` (with category and supplier).
+SILVER_SALES_CTE_SQL = f"""
+merged AS ({MERGED_SALES_SQL}),
+arts AS (SELECT art_id, min(precio_lista) AS list_price, min(id_categ_n1) AS id_categ_n1,
+                min(id_proveedor) AS id_proveedor FROM mstr_articulos GROUP BY art_id),
+valid AS (
+  SELECT m.*, a.id_categ_n1, a.id_proveedor FROM merged m JOIN arts a ON m.art_id = a.art_id
+  WHERE m.fec_trans BETWEEN DATE '{DATE_START}' AND DATE '{DATE_LAST}'
+    AND m.qty_vendida BETWEEN 1 AND 99
+    AND m.precio_unitario_venta > 0 AND m.precio_unitario_venta <= {MAX_PRICE_FACTOR} * a.list_price
+    AND m.id_tienda IN (SELECT id_tienda FROM mstr_tiendas)
+    AND m.id_miembro IN (SELECT id_miembro FROM crm_miembros)),
+silver AS (
+  SELECT id_trans, id_miembro, id_tienda, art_id, fec_trans,
+    CASE WHEN regexp_full_match(hra_trans, '([01][0-9]|2[0-3]):[0-5][0-9]') THEN hra_trans END AS hra_trans,
+    qty_vendida, precio_unitario_venta, descuento_aplicado,
+    {_canonical_sql('tipo_pago', PAYMENT_TYPES)} AS tipo_pago,
+    {_canonical_sql('canal_venta', SALES_CHANNELS)} AS canal_venta,
+    CAST(qty_vendida AS DOUBLE) * precio_unitario_venta * (1.0 - CAST(descuento_aplicado AS DOUBLE) / 100.0)
+      AS line_value,
+    ts_ingesta, id_categ_n1, id_proveedor
+  FROM valid)"""
+
+SILVER_SALES_SQL = f"""WITH {SILVER_SALES_CTE_SQL}
+SELECT id_trans, id_miembro, id_tienda, art_id, fec_trans, hra_trans, qty_vendida, precio_unitario_venta,
+       descuento_aplicado, tipo_pago, canal_venta, line_value, ts_ingesta FROM silver"""
+
+DEDUPE_SALES_BY_KEY_SQL = MERGED_SALES_SQL
+
+SILVER_ARTICLES_SQL = """
+WITH merged AS (
+  SELECT art_id, min(cod_barra) AS cod_barra, min(desc_art) AS desc_art, min(id_categ_n1) AS id_categ_n1,
+         min(id_categ_n2) AS id_categ_n2, min(id_categ_n3) AS id_categ_n3, min(id_proveedor) AS id_proveedor,
+         min(precio_lista) AS precio_lista, min(peso_kg) AS peso_kg, min(unid_medida) AS unid_medida,
+         min(activo) AS activo, min(fec_alta) AS fec_alta, count(*) AS copies
+  FROM mstr_articulos GROUP BY art_id)
+SELECT art_id, cod_barra, desc_art, id_categ_n1, id_categ_n2, id_categ_n3, id_proveedor, precio_lista, peso_kg,
+  unid_medida, activo, fec_alta,
+  CASE WHEN cod_barra IS NULL THEN NULL
+       WHEN NOT regexp_full_match(cod_barra, '[0-9]{13}') THEN false
+       ELSE CAST(substr(cod_barra, 13, 1) AS INTEGER) = (10 - (
+         CAST(substr(cod_barra, 1, 1) AS INTEGER) + 3 * CAST(substr(cod_barra, 2, 1) AS INTEGER)
+         + CAST(substr(cod_barra, 3, 1) AS INTEGER) + 3 * CAST(substr(cod_barra, 4, 1) AS INTEGER)
+         + CAST(substr(cod_barra, 5, 1) AS INTEGER) + 3 * CAST(substr(cod_barra, 6, 1) AS INTEGER)
+         + CAST(substr(cod_barra, 7, 1) AS INTEGER) + 3 * CAST(substr(cod_barra, 8, 1) AS INTEGER)
+         + CAST(substr(cod_barra, 9, 1) AS INTEGER) + 3 * CAST(substr(cod_barra, 10, 1) AS INTEGER)
+         + CAST(substr(cod_barra, 11, 1) AS INTEGER) + 3 * CAST(substr(cod_barra, 12, 1) AS INTEGER)) % 10) % 10
+  END AS barcode_valid,
+  id_proveedor IN (SELECT id_proveedor FROM mstr_proveedores WHERE id_proveedor IS NOT NULL) AS supplier_known,
+  copies
+FROM merged"""
