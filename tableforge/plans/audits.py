@@ -16,7 +16,7 @@ from tableforge.operators import audit, profile, reconcile
 from tableforge.plans.silver import unknown_references
 from tableforge.sources.retail import (ARTICLES, BROKEN_REFERENCE_RATE, DATE_LAST, DATE_START, DUPLICATE_RATE,
                                        FOREIGN_KEYS, MEMBERS, NULL_RATE, OUT_OF_RANGE_RATE, PRIMARY_KEYS,
-                                       RETAIL_TABLES, SALES, STORES, SUPPLIERS, VALUE_DOMAINS, read_retail,
+                                       RETAIL_TABLES, SALES, SCHEMAS, STORES, SUPPLIERS, VALUE_DOMAINS, read_retail,
                                        read_table, string_columns, try_read_table)
 
 COUNT_TARGETS = "count_targets"
@@ -150,3 +150,128 @@ def defect_rate_report(spark: SparkSession, folder: str) -> DataFrame:
         parts.append(stats.select(F.inline(F.array(*defects))))
     return _union_all(parts)
 
+
+
+# DuckDB references.  Built from the same table metadata as the jobs, so every table and rule is covered.
+def _count_union_sql() -> str:
+    return " UNION ALL ".join(f"SELECT '{t}' AS table_name, count(*) AS actual_rows FROM {t}" for t in RETAIL_TABLES)
+
+
+RECONCILE_COUNTS_TOLERANT_SQL = f"""
+WITH counts AS ({_count_union_sql()})
+SELECT e.table_name, c.actual_rows, e.base_rows AS expected_rows,
+       CASE WHEN c.actual_rows IS NOT NULL AND abs(c.actual_rows - e.base_rows) <= e.base_rows * 0.01
+            THEN 'OK' ELSE 'DIFERENCIA' END AS status
+FROM count_targets e LEFT JOIN counts c USING (table_name)"""
+
+VERIFY_EXPORTED_COUNTS_SQL = f"""
+WITH counts AS ({_count_union_sql()})
+SELECT coalesce(e.table_name, c.table_name) AS table_name, c.actual_rows, e.exported_rows AS expected_rows,
+       CASE WHEN c.actual_rows = e.exported_rows THEN 'OK' ELSE 'ERROR' END AS status
+FROM count_targets e FULL OUTER JOIN counts c USING (table_name)"""
+
+AUDIT_DUPLICATE_KEYS_SQL = " UNION ALL ".join(f"""
+SELECT '{t}' AS table_name, '{PRIMARY_KEYS[t]}' AS key_column, count(*) AS rows,
+       count(DISTINCT {PRIMARY_KEYS[t]}) + max(CASE WHEN {PRIMARY_KEYS[t]} IS NULL THEN 1 ELSE 0 END) AS distinct_keys,
+       (SELECT count(*) FROM (SELECT {PRIMARY_KEYS[t]} FROM {t} GROUP BY 1 HAVING count(*) > 1)) AS repeated_keys,
+       count(*) - count(DISTINCT {PRIMARY_KEYS[t]}) - max(CASE WHEN {PRIMARY_KEYS[t]} IS NULL THEN 1 ELSE 0 END)
+         AS extra_rows,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS identical_extra_rows
+FROM {t}""" for t in RETAIL_TABLES)
+
+AUDIT_ORPHAN_REFERENCES_SQL = " UNION ALL ".join(f"""
+SELECT '{fk.child_table}' AS child_table, '{fk.child_column}' AS child_column, '{fk.parent_table}' AS parent_table,
+       count(*) AS rows,
+       count(*) FILTER (WHERE c.{fk.child_column} IS NOT NULL
+                        AND c.{fk.child_column} NOT IN (SELECT {fk.parent_column} FROM {fk.parent_table}
+                                                       WHERE {fk.parent_column} IS NOT NULL)) AS orphan_rows,
+       count(DISTINCT c.{fk.child_column}) FILTER (WHERE c.{fk.child_column} NOT IN (
+           SELECT {fk.parent_column} FROM {fk.parent_table} WHERE {fk.parent_column} IS NOT NULL)) AS orphan_values
+FROM {fk.child_table} c""" for fk in FOREIGN_KEYS)
+
+
+def _columns_sql(table: str) -> list[tuple[str, str]]:
+    return [(f.name, f.dataType.simpleString()) for f in SCHEMAS[table].fields]
+
+
+AUDIT_NULL_RATES_SQL = " UNION ALL ".join(f"""
+SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS rows, count(*) - count({c}) AS null_cells,
+       (count(*) - count({c})) / count(*) AS null_rate FROM {t}""" for t in RETAIL_TABLES for c, _ in _columns_sql(t))
+
+
+def _outside_sql(column: str, rule: tuple) -> str:
+    kind = rule[0]
+    if kind == "range":
+        return f"{column} IS NOT NULL AND NOT ({column} BETWEEN {rule[1]} AND {rule[2]})"
+    if kind == "above":
+        return f"{column} IS NOT NULL AND NOT ({column} > {rule[1]})"
+    if kind == "set":
+        return f"{column} IS NOT NULL AND {column} NOT IN ({', '.join(str(v) for v in rule[1])})"
+    return f"{column} IS NOT NULL AND NOT ({column} BETWEEN DATE '{rule[1]}' AND DATE '{rule[2]}')"
+
+
+AUDIT_VALUE_RANGES_SQL = " UNION ALL ".join(f"""
+SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS rows,
+       count(*) FILTER (WHERE {_outside_sql(c, r)}) AS violations FROM {t}""" for t, c, r in VALUE_DOMAINS)
+
+PROFILE_TEXT_WIDTHS_SQL = " UNION ALL ".join(f"""
+SELECT '{t}' AS table_name, '{c}' AS column_name, count({c}) AS non_null, CAST(max(length({c})) AS INTEGER) AS max_chars
+FROM {t}""" for t in RETAIL_TABLES for c, k in _columns_sql(t) if k == "string")
+
+
+def _sql_type_sql(column: str, kind: str) -> tuple[str, str]:
+    if kind in ("bigint", "int", "smallint", "tinyint"):
+        return "CAST(NULL AS INTEGER)", "'BIGINT'"
+    if kind in ("double", "float"):
+        return "CAST(NULL AS INTEGER)", "'FLOAT'"
+    if kind == "boolean":
+        return "CAST(NULL AS INTEGER)", "'BIT'"
+    if kind in ("date", "timestamp", "timestamp_ntz"):
+        return "CAST(NULL AS INTEGER)", "'DATETIME2(0)'"
+    w = f"CAST(max(length({column})) AS INTEGER)"
+    return w, (f"CASE WHEN {w} IS NULL THEN 'NVARCHAR(255)' WHEN {w} > 4000 THEN 'NVARCHAR(MAX)' "
+               f"ELSE 'NVARCHAR(' || least(greatest(2 * {w}, 50), 4000) || ')' END")
+
+
+DERIVE_SQL_SCHEMA_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST({i} AS INTEGER) AS ordinal, '{c}' AS column_name, "
+    f"{_sql_type_sql(c, k)[0]} AS max_len, {_sql_type_sql(c, k)[1]} AS sql_type"
+    + (f" FROM {t}" if k == "string" else "")
+    for t in RETAIL_TABLES for i, (c, k) in enumerate(_columns_sql(t), start=1))
+
+
+def _ean_check_sql(code: str) -> str:
+    digits = " + ".join(f"{1 if i % 2 == 1 else 3} * CAST(substr({code}, {i}, 1) AS INTEGER)" for i in range(1, 13))
+    return f"CAST((10 - ({digits}) % 10) % 10 AS INTEGER)"
+
+
+VALIDATE_EAN13_BARCODES_SQL = f"""
+SELECT DISTINCT art_id, cod_barra,
+  CASE WHEN regexp_full_match(cod_barra, '[0-9]{{13}}')
+       THEN CAST(substr(cod_barra, 13, 1) AS INTEGER) = {_ean_check_sql('cod_barra')} ELSE false END AS valid,
+  CASE WHEN length(cod_barra) IN (12, 13) AND regexp_full_match(substr(cod_barra, 1, 12), '[0-9]{{12}}')
+       THEN {_ean_check_sql('cod_barra')} END AS expected_check
+FROM mstr_articulos WHERE cod_barra IS NOT NULL"""
+
+
+def _defect_sql(table: str) -> str:
+    key = PRIMARY_KEYS[table]
+    text = [c for c, k in _columns_sql(table) if k == "string"]
+    nulls = " + ".join(f"count(*) - count({c})" for c in text)
+    refs = _REFERENCES.get(table, [])
+    broken = " OR ".join(f"({c} IS NOT NULL AND {c} NOT IN (SELECT {pk} FROM {p} WHERE {pk} IS NOT NULL))"
+                         for c, p, pk in refs) or "false"
+    bad = " OR ".join(f"({_outside_sql(c, r)})" for c, r in _OUT_OF_RANGE[table])
+    parts = [f"SELECT '{table}' AS table_name, 'duplicates' AS defect, "
+             f"(count(*) - count(DISTINCT {key})) / count(DISTINCT {key}) AS observed_rate, "
+             f"{DUPLICATE_RATE} AS configured_rate FROM {table}",
+             f"SELECT '{table}', 'nulls', ({nulls}) / (count(*) * {len(text)}), {NULL_RATE} FROM {table}",
+             f"SELECT '{table}', 'out_of_range', count(*) FILTER (WHERE {bad}) / count(*), {OUT_OF_RANGE_RATE} "
+             f"FROM {table}"]
+    if refs:
+        parts.append(f"SELECT '{table}', 'broken_fk', count(*) FILTER (WHERE {broken}) / count(*), "
+                     f"{BROKEN_REFERENCE_RATE} FROM {table}")
+    return " UNION ALL ".join(parts)
+
+
+DEFECT_RATE_REPORT_SQL = " UNION ALL ".join(_defect_sql(t) for t in (SUPPLIERS, ARTICLES, SALES))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tableforge.plans.silver import valid_sales
+from tableforge.plans.silver import SILVER_SALES_CTE_SQL, valid_sales
 from tableforge.sources.retail import STOCK, read_table
 
 STOCK_FIGURES = ("stock_fisico", "stock_transito", "stock_reservado", "stock_minimo_config", "stock_maximo_config")
@@ -96,3 +96,53 @@ def merge_latest_stock(current: DataFrame | None, batch: DataFrame) -> DataFrame
     incoming = batch.select(*cols)
     combined = incoming if current is None else current.select(*cols).unionByName(incoming)
     return latest_snapshot(combined).select(*cols)
+
+
+# DuckDB references.
+RESOLVED_STOCK_CTE_SQL = """resolved AS (
+  SELECT * FROM inv_stock_diario QUALIFY row_number() OVER (
+    PARTITION BY art_id, id_tienda, fec_snapshot ORDER BY id_snapshot DESC) = 1)"""
+
+STOCKOUT_RATE_BY_STORE_SQL = f"""WITH {RESOLVED_STOCK_CTE_SQL}
+SELECT id_tienda, date_trunc('month', fec_snapshot)::DATE AS month, count(*) AS snapshots,
+       count(*) FILTER (WHERE stock_fisico = 0) AS stockouts,
+       count(*) FILTER (WHERE stock_fisico = 0) / count(*) AS stockout_rate,
+       count(DISTINCT art_id) FILTER (WHERE stock_fisico = 0) AS articles_out
+FROM resolved GROUP BY 1, 2"""
+
+STOCKOUT_RUNS_SQL = f"""WITH {RESOLVED_STOCK_CTE_SQL},
+o AS (SELECT art_id, id_tienda, fec_snapshot, stock_fisico = 0 AS out,
+             row_number() OVER (PARTITION BY art_id, id_tienda ORDER BY fec_snapshot)
+             - row_number() OVER (PARTITION BY art_id, id_tienda, stock_fisico = 0 ORDER BY fec_snapshot) AS grp
+      FROM resolved)
+SELECT art_id, id_tienda, min(fec_snapshot) AS start_date, max(fec_snapshot) AS end_date, count(*) AS snapshots,
+       CAST(max(fec_snapshot) - min(fec_snapshot) + 1 AS INTEGER) AS span_days
+FROM o WHERE out GROUP BY art_id, id_tienda, grp"""
+
+LATEST_STOCK_CTE_SQL = """latest AS (
+  SELECT * FROM inv_stock_diario QUALIFY row_number() OVER (
+    PARTITION BY art_id, id_tienda ORDER BY fec_snapshot DESC, id_snapshot DESC) = 1)"""
+
+REPLENISHMENT_CANDIDATES_SQL = f"""WITH {LATEST_STOCK_CTE_SQL}
+SELECT art_id, id_tienda, fec_snapshot, stock_fisico + stock_transito - stock_reservado AS position,
+       stock_minimo_config, stock_maximo_config,
+       stock_maximo_config - (stock_fisico + stock_transito - stock_reservado) AS order_qty
+FROM latest WHERE stock_fisico + stock_transito - stock_reservado < stock_minimo_config"""
+
+UPSERT_LATEST_STOCK_SQL = f"""WITH {LATEST_STOCK_CTE_SQL}
+SELECT art_id, id_tienda, id_snapshot, fec_snapshot, stock_fisico, stock_transito, stock_reservado,
+       stock_minimo_config, stock_maximo_config FROM latest"""
+
+
+def _inventory_turnover_sql() -> str:
+    return f"""WITH {SILVER_SALES_CTE_SQL}, {RESOLVED_STOCK_CTE_SQL},
+h AS (SELECT art_id, id_tienda, date_trunc('month', fec_snapshot)::DATE AS month, count(*) AS snapshots,
+             avg(stock_fisico) AS avg_on_hand FROM resolved GROUP BY 1, 2, 3),
+u AS (SELECT art_id, id_tienda, date_trunc('month', fec_trans)::DATE AS month, sum(qty_vendida) AS units_sold
+      FROM silver GROUP BY 1, 2, 3)
+SELECT h.art_id, h.id_tienda, h.month, h.snapshots, h.avg_on_hand, coalesce(u.units_sold, 0) AS units_sold,
+       CASE WHEN h.avg_on_hand <> 0 THEN coalesce(u.units_sold, 0) / h.avg_on_hand END AS turnover
+FROM h LEFT JOIN u USING (art_id, id_tienda, month)"""
+
+
+INVENTORY_TURNOVER_SQL = _inventory_turnover_sql()

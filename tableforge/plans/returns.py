@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tableforge.functions.draws import round_half_up
 from tableforge.operators.joins import broadcast_if_small, key_set
-from tableforge.plans.silver import SALES_COLUMNS, article_facts, merged_sales, valid_sales
+from tableforge.plans.silver import (MERGED_SALES_SQL, SALES_COLUMNS, SILVER_SALES_CTE_SQL, article_facts,
+                                     merged_sales, valid_sales)
 from tableforge.sources.retail import ARTICLES, RETURNS, SALES, read_table
 
 
@@ -106,3 +107,56 @@ def sales_return_status(spark: SparkSession, folder: str) -> DataFrame:
     return silver.join(per_line, "id_trans").select(
         "id_trans", "returns", "qty_returned", "refund_total", "latest_status",
         (F.col("qty_returned") >= F.col("qty_vendida")).alias("fully_returned"))
+
+
+# DuckDB references.  ``origin`` is the merged sale of each return's id_trans_origen.
+ORIGIN_CTE_SQL = f"merged AS ({MERGED_SALES_SQL})"
+
+RETURN_INTEGRITY_ISSUES_SQL = f"""WITH {ORIGIN_CTE_SQL},
+j AS (SELECT r.id_devolucion, r.id_trans_origen, m.id_trans IS NOT NULL AS found,
+             r.fec_devolucion < m.fec_trans AS before, r.art_id IS DISTINCT FROM m.art_id AS art_diff,
+             r.id_tienda IS DISTINCT FROM m.id_tienda AS store_diff
+      FROM post_devoluciones r LEFT JOIN merged m ON r.id_trans_origen = m.id_trans),
+i AS (SELECT id_devolucion, id_trans_origen, list_sort(list_filter([
+        CASE WHEN NOT found THEN 'unknown_sale' END,
+        CASE WHEN found AND coalesce(before, false) THEN 'before_sale' END,
+        CASE WHEN found AND art_diff THEN 'article_mismatch' END,
+        CASE WHEN found AND store_diff THEN 'store_mismatch' END], lambda x: x IS NOT NULL)) AS issues FROM j)
+SELECT * FROM i WHERE len(issues) > 0"""
+
+RETURNS_EXCEEDING_SOLD_QTY_SQL = f"""WITH {ORIGIN_CTE_SQL},
+p AS (SELECT id_trans_origen AS id_trans, sum(qty_devuelta) AS qty_returned, count(*) AS returns
+      FROM post_devoluciones GROUP BY 1)
+SELECT m.id_trans, m.qty_vendida, p.qty_returned, p.returns FROM merged m JOIN p USING (id_trans)
+WHERE p.qty_returned > m.qty_vendida"""
+
+REFUND_EXCEEDS_SALE_VALUE_SQL = f"""WITH {ORIGIN_CTE_SQL},
+j AS (SELECT r.id_devolucion, r.id_trans_origen, r.vr_reembolso,
+             floor(CAST(r.qty_devuelta AS DOUBLE) * m.precio_unitario_venta
+                   * (1.0 - CAST(m.descuento_aplicado AS DOUBLE) / 100.0) * 100.0 + 0.5) / 100.0 AS max_refund
+      FROM post_devoluciones r JOIN merged m ON r.id_trans_origen = m.id_trans)
+SELECT id_devolucion, id_trans_origen, vr_reembolso, max_refund, vr_reembolso - max_refund AS excess
+FROM j WHERE vr_reembolso > max_refund"""
+
+RETURNS_PER_LINE_CTE_SQL = """per_line AS (
+  SELECT id_trans_origen AS id_trans, count(*) AS returns, sum(qty_devuelta) AS qty_returned,
+         sum(vr_reembolso) AS refund_total,
+         arg_max(estado_devolucion, (fec_devolucion, id_devolucion)) AS latest_status
+  FROM post_devoluciones GROUP BY 1)"""
+
+RETURN_RATE_BY_ARTICLE_SQL = f"""WITH {SILVER_SALES_CTE_SQL}, {RETURNS_PER_LINE_CTE_SQL}
+SELECT s.art_id, sum(s.qty_vendida) AS units_sold, coalesce(sum(p.qty_returned), 0) AS units_returned,
+       coalesce(sum(p.returns), 0) AS returns,
+       coalesce(sum(p.qty_returned), 0) / sum(s.qty_vendida) AS return_rate
+FROM silver s LEFT JOIN per_line p USING (id_trans) GROUP BY s.art_id"""
+
+RETURN_REASONS_BY_CATEGORY_SQL = """
+WITH c AS (SELECT art_id, min(id_categ_n1) AS id_categ_n1 FROM mstr_articulos GROUP BY 1),
+p AS (SELECT c.id_categ_n1, r.motivo_cod, count(*) AS returns, sum(r.qty_devuelta) AS units,
+             sum(r.vr_reembolso) AS refund_total FROM post_devoluciones r JOIN c USING (art_id) GROUP BY 1, 2)
+SELECT *, returns / sum(returns) OVER (PARTITION BY id_categ_n1) AS share FROM p"""
+
+SALES_RETURN_STATUS_SQL = f"""WITH {SILVER_SALES_CTE_SQL}, {RETURNS_PER_LINE_CTE_SQL}
+SELECT s.id_trans, p.returns, p.qty_returned, p.refund_total, p.latest_status,
+       p.qty_returned >= s.qty_vendida AS fully_returned
+FROM silver s JOIN per_line p USING (id_trans)"""
