@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from tableforge.plans.silver import valid_sales
 from tableforge.sources.retail import RETAIL_TABLES, read_table
 
-# Relative standard deviation of the HyperLogLog++ sketches.
+# Relative standard deviation of the HyperLogLog++ sketches: per-group estimates use the finer
+# sketch (2^16 registers) so that small groups rarely lose a value to a register collision.
 DISTINCT_RSD = 0.01
+GROUP_DISTINCT_RSD = 0.005
 # Accuracy of the quantile sketch: rank error at most 1/accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -25,7 +27,7 @@ def approx_distinct_members_per_store(spark: SparkSession, folder: str) -> DataF
     """Estimated distinct buying members per store and month."""
     return (valid_sales(spark, folder).withColumn("month", F.trunc("fec_trans", "month"))
             .groupBy("id_tienda", "month")
-            .agg(F.approx_count_distinct("id_miembro", DISTINCT_RSD).cast("double").alias("members_estimate")))
+            .agg(F.approx_count_distinct("id_miembro", GROUP_DISTINCT_RSD).cast("double").alias("members_estimate")))
 
 
 def approx_visit_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
