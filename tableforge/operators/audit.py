@@ -54,7 +54,7 @@ def orphan_references(child: DataFrame, child_table: str, child_column: str, par
               .agg(F.count(F.lit(1)).alias("_rows")))
     parents = (parent.select(F.col(parent_column).alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
                .withColumn("_present", F.lit(True)))
-    flagged = values.join(broadcast_if_small(parents), "_ref", "left")
+    flagged = values.join(broadcast_if_small(parents, bound=parent.count()), "_ref", "left")
     orphan = F.col("_ref").isNotNull() & F.col("_present").isNull()
     stats = flagged.agg(F.sum("_rows").alias("rows"),
                         F.sum(F.when(orphan, F.col("_rows"))).alias("orphan_rows"),

@@ -14,13 +14,19 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
-    n = df.count()
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, bound: int | None = None) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    ``bound`` is a known upper bound of the row count (for instance the row
+    count of the table ``df`` was derived from, which Parquet answers from
+    file footers); when given, ``df`` itself is not counted.
+    """
+    n = bound if bound is not None else df.count()
     return F.broadcast(df) if n <= max_rows else df
 
 
-def key_set(df: DataFrame, column: str, alias: str | None = None, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def key_set(df: DataFrame, column: str, alias: str | None = None, max_rows: int = DEFAULT_BROADCAST_ROWS,
+            bound: int | None = None) -> DataFrame:
     """Distinct non-null values of ``column`` as a one-column table, broadcast if small."""
     keys = df.select(F.col(column).alias(alias or column)).where(F.col(alias or column).isNotNull()).distinct()
-    return broadcast_if_small(keys, max_rows)
+    return broadcast_if_small(keys, max_rows, bound)

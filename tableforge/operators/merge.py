@@ -51,12 +51,14 @@ def null_cells(columns: Sequence[str]) -> F.Column:
 
 
 def keep_first_arrival(df: DataFrame, key: str, order_col: str) -> DataFrame:
-    """One whole row per key: the earliest ``order_col``, then the fewest null cells.
+    """One whole row per key: the earliest ``order_col``, then the fewest null cells, then the smallest values.
 
-    Rows are not blended: the kept row is one of the input rows.
+    Rows are not blended: the kept row is one of the input rows, and ties are
+    broken by the row's own values so the choice is deterministic.
     """
     others = [c for c in df.columns if c != key]
-    rank = F.struct(F.col(order_col).alias("o"), null_cells(df.columns).alias("n"))
+    rest = [F.col(c) for c in others if c != order_col]
+    rank = F.struct(F.col(order_col).alias("o"), null_cells(df.columns).alias("n"), F.struct(*rest).alias("v"))
     row = F.struct(*[F.col(c) for c in others])
     return (df.groupBy(key).agg(F.min_by(row, rank).alias("_row"))
             .select(key, *[F.col("_row")[c].alias(c) for c in others])

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableforge.operators.joins import broadcast_if_small
-from tableforge.plans.silver import valid_sales
+from tableforge.plans.silver import SILVER_SALES_CTE_SQL, valid_sales
 
 VISIT = ("id_miembro", "id_tienda", "fec_trans")
 
@@ -67,3 +67,14 @@ def co_purchased_article_pairs(spark: SparkSession, folder: str, min_visits: int
     pairs = article_pairs(visit_articles, VISIT, min_visits)
     return pairs.select("art_a", "art_b", F.col("visits").cast("bigint"),
                         (F.col("visits") / F.lit(float(max(total_visits, 1)))).alias("support"))
+
+
+# DuckDB reference: the brute-force self-join of each visit's distinct articles.
+CO_PURCHASED_ARTICLE_PAIRS_SQL = f"""WITH {SILVER_SALES_CTE_SQL},
+v AS (SELECT DISTINCT id_miembro, id_tienda, fec_trans, art_id FROM silver),
+p AS (SELECT a.art_id AS art_a, b.art_id AS art_b, count(*) AS visits
+      FROM v a JOIN v b USING (id_miembro, id_tienda, fec_trans) WHERE a.art_id < b.art_id
+      GROUP BY 1, 2 HAVING count(*) >= 3)
+SELECT art_a, art_b, visits,
+       visits / (SELECT count(*) FROM (SELECT DISTINCT id_miembro, id_tienda, fec_trans FROM silver)) AS support
+FROM p"""

@@ -15,7 +15,7 @@ from tableforge.functions import draws, ean13
 from tableforge.operators import defects, reconcile
 from tableforge.sources.retail import (BROKEN_REFERENCE_RATE, DATE_END_EXCLUSIVE, DATE_START, DEFAULT_SEED,
                                        DUPLICATE_RATE, MEMBERS, NULL_RATE, OUT_OF_RANGE_RATE, PAYMENT_TYPES,
-                                       PRIMARY_KEYS, RETURNS, SALES, STOCK, STORES, read_table)
+                                       PRIMARY_KEYS, RETURNS, SALES, SCHEMAS, STOCK, STORES, read_table)
 
 
 def sample_exact_rows(spark: SparkSession, folder: str, rate: float = DUPLICATE_RATE,
@@ -110,3 +110,89 @@ def dirty_and_reconcile(spark: SparkSession, folder: str, seed: int = DEFAULT_SE
     return out.select("table_name", "expected_rows", "actual_rows", "null_cells",
                       reconcile.tolerant_status(F.col("actual_rows"), F.col("expected_rows")).alias("tolerant_status"),
                       reconcile.exact_status(F.col("actual_rows"), F.col("expected_rows")).alias("exact_status"))
+
+
+# DuckDB references.  The keyed draw is the same md5 prefix in both engines:
+# h = first 13 hex digits of md5('seed|table|stream|key[|copy]'), u = h / 2^52.
+def _h_sql(table: str, stream: str, *keys: str, seed: int = DEFAULT_SEED) -> str:
+    parts = " || '|' || ".join([f"'{seed}'", f"'{table}'", f"'{stream}'"] + [f"CAST({k} AS VARCHAR)" for k in keys])
+    return f"CAST('0x' || substr(md5({parts}), 1, 13) AS BIGINT)"
+
+
+def _u_sql(table: str, stream: str, *keys: str) -> str:
+    return f"(CAST({_h_sql(table, stream, *keys)} AS DOUBLE) / CAST(4503599627370496 AS DOUBLE))"
+
+
+def _sample_sql(table: str, key: str, rate: float) -> str:
+    return (f"SELECT * EXCLUDE (_h, _rn) FROM (SELECT *, {_h_sql(table, 'dup', key)} AS _h, "
+            f"row_number() OVER (ORDER BY {_h_sql(table, 'dup', key)}, {key}) AS _rn FROM {table}) "
+            f"WHERE _rn <= (SELECT floor(count(*) * {rate}) FROM {table})")
+
+
+def _columns(table: str) -> list[tuple[str, str]]:
+    return [(f.name, f.dataType.simpleString()) for f in SCHEMAS[table].fields]
+
+
+def _nulled_sql(table: str, key: str, rate: float, copy: str = "0") -> str:
+    cols = []
+    for name, kind in _columns(table):
+        if kind == "string":
+            cols.append(f"CASE WHEN {_u_sql(table, 'null:' + name, key, copy)} < {rate} THEN NULL ELSE {name} END "
+                        f"AS {name}")
+        else:
+            cols.append(name)
+    return ", ".join(cols)
+
+
+SAMPLE_EXACT_ROWS_SQL = _sample_sql(STOCK, "id_snapshot", DUPLICATE_RATE)
+
+INJECT_DUPLICATE_ROWS_SQL = f"SELECT * FROM {RETURNS} UNION ALL {_sample_sql(RETURNS, 'id_devolucion', DUPLICATE_RATE)}"
+
+INJECT_TEXT_NULLS_SQL = f"SELECT {_nulled_sql(STORES, 'id_tienda', NULL_RATE)} FROM {STORES}"
+
+APPLY_DEFECT_POLICY_SQL = f"""
+WITH copies AS (SELECT *, 0 AS _copy FROM {MEMBERS}
+                UNION ALL SELECT *, 1 AS _copy FROM ({_sample_sql(MEMBERS, 'id_miembro', DUPLICATE_RATE)}))
+SELECT {_nulled_sql(MEMBERS, 'id_miembro', NULL_RATE, '_copy')} FROM copies"""
+
+INJECT_NUMERIC_OUTLIERS_SQL = f"""
+SELECT * REPLACE (CASE WHEN {_u_sql(STOCK, 'outlier:stock_fisico', 'id_snapshot')} < {OUT_OF_RANGE_RATE}
+                       THEN CAST(5489 AS BIGINT) ELSE stock_fisico END AS stock_fisico)
+FROM {STOCK}"""
+
+INJECT_ORPHAN_REFERENCES_SQL = f"""
+SELECT * REPLACE (CASE WHEN {_u_sql(RETURNS, 'orphan:id_trans_origen', 'id_devolucion')} < {BROKEN_REFERENCE_RATE}
+                       THEN (SELECT max(id_trans) FROM {SALES}) + 1
+                            + {_h_sql(RETURNS, 'orphan_value:id_trans_origen', 'id_devolucion')} % 1000
+                       ELSE id_trans_origen END AS id_trans_origen)
+FROM {RETURNS}"""
+
+INJECT_OUT_OF_RANGE_DATES_SQL = f"""
+SELECT * REPLACE (CASE WHEN {_u_sql(STOCK, 'bad_date:fec_snapshot', 'id_snapshot')} < {OUT_OF_RANGE_RATE}
+                       THEN CAST(DATE '{DATE_END_EXCLUSIVE}' + CAST(1 + {_h_sql(STOCK, 'bad_date_value:fec_snapshot',
+                                                                                 'id_snapshot')} % 365 AS INTEGER)
+                                 AS DATE)
+                       ELSE fec_snapshot END AS fec_snapshot)
+FROM {STOCK}"""
+
+
+def _synth_sql() -> str:
+    t, k = MEMBERS, "id_miembro"
+    pays = ", ".join(f"'{p}'" for p in PAYMENT_TYPES)
+    body = f"lpad(CAST({_h_sql(t, 'ean', k)} % 1000000000000 AS VARCHAR), 12, '0')"
+    digits = " + ".join(f"{1 if i % 2 == 1 else 3} * CAST(substr(b, {i}, 1) AS INTEGER)" for i in range(1, 13))
+    return f"""
+SELECT {k},
+  1 + {_h_sql(t, 'n_int', k)} % 99 AS n_int,
+  floor((CAST(100 AS DOUBLE) + CAST(9900 AS DOUBLE) * {_u_sql(t, 'amount', k)}) * CAST(100 AS DOUBLE)
+        + CAST(0.5 AS DOUBLE)) / CAST(100 AS DOUBLE) AS amount,
+  [{pays}][1 + {_h_sql(t, 'pay', k)} % 4] AS pay,
+  CASE WHEN {_u_sql(t, 'flag', k)} < 0.9 THEN 1 ELSE 0 END AS flag,
+  CAST(DATE '{DATE_START}' + CAST({_h_sql(t, 'day', k)} % 730 AS INTEGER) AS DATE) AS day,
+  lpad(CAST({_h_sql(t, 'hhmm:hour', k)} % 24 AS VARCHAR), 2, '0') || ':'
+    || lpad(CAST({_h_sql(t, 'hhmm:minute', k)} % 60 AS VARCHAR), 2, '0') AS hhmm,
+  b || CAST((10 - ({digits}) % 10) % 10 AS VARCHAR) AS ean
+FROM (SELECT {k}, {body} AS b FROM {t})"""
+
+
+SYNTHESIZE_COLUMNS_FOR_KEYS_SQL = _synth_sql()

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableforge.plans.silver import SILVER_SALES_CTE_SQL, valid_sales
-from tableforge.sources.retail import STOCK, read_table
+from tableforge.sources.retail import STOCK, read_spread
 
 STOCK_FIGURES = ("stock_fisico", "stock_transito", "stock_reservado", "stock_minimo_config", "stock_maximo_config")
 
@@ -37,7 +37,7 @@ def latest_snapshot(stock: DataFrame) -> DataFrame:
 
 def stockout_rate_by_store(spark: SparkSession, folder: str) -> DataFrame:
     """Share of resolved snapshots with nothing on hand, per store and month."""
-    snaps = resolve_recounts(read_table(spark, folder, STOCK))
+    snaps = resolve_recounts(read_spread(spark, folder, STOCK))
     out = F.col("stock_fisico") == 0
     return (snaps.withColumn("month", F.trunc("fec_snapshot", "month"))
             .groupBy("id_tienda", "month")
@@ -49,7 +49,7 @@ def stockout_rate_by_store(spark: SparkSession, folder: str) -> DataFrame:
 
 def stockout_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Each maximal run of consecutive stock-out snapshots per (article, store)."""
-    snaps = resolve_recounts(read_table(spark, folder, STOCK)).select(
+    snaps = resolve_recounts(read_spread(spark, folder, STOCK)).select(
         "art_id", "id_tienda", "fec_snapshot", (F.col("stock_fisico") == 0).alias("_out"))
     w = Window.partitionBy("art_id", "id_tienda").orderBy("fec_snapshot")
     # gaps and islands: a run starts where the previous snapshot was not a stock-out
@@ -65,7 +65,7 @@ def stockout_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 def replenishment_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Latest snapshot per (article, store) whose stock position is under its minimum, with the order size."""
-    latest = latest_snapshot(read_table(spark, folder, STOCK))
+    latest = latest_snapshot(read_spread(spark, folder, STOCK))
     position = F.col("stock_fisico") + F.col("stock_transito") - F.col("stock_reservado")
     return (latest.withColumn("position", position.cast("bigint"))
             .where(F.col("position") < F.col("stock_minimo_config"))
@@ -75,7 +75,7 @@ def replenishment_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 def inventory_turnover(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly units sold against average stock on hand, per (article, store)."""
-    snaps = resolve_recounts(read_table(spark, folder, STOCK)).withColumn("month", F.trunc("fec_snapshot", "month"))
+    snaps = resolve_recounts(read_spread(spark, folder, STOCK)).withColumn("month", F.trunc("fec_snapshot", "month"))
     on_hand = snaps.groupBy("art_id", "id_tienda", "month").agg(
         F.count(F.lit(1)).alias("snapshots"), F.avg("stock_fisico").alias("avg_on_hand"))
     sold = (valid_sales(spark, folder).withColumn("month", F.trunc("fec_trans", "month"))

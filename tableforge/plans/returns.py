@@ -16,19 +16,19 @@ from tableforge.functions.draws import round_half_up
 from tableforge.operators.joins import broadcast_if_small, key_set
 from tableforge.plans.silver import (MERGED_SALES_SQL, SALES_COLUMNS, SILVER_SALES_CTE_SQL, article_facts,
                                      merged_sales, valid_sales)
-from tableforge.sources.retail import ARTICLES, RETURNS, SALES, read_table
+from tableforge.sources.retail import ARTICLES, RETURNS, SALES, read_spread, read_table
 
 
 def origin_sales(sales: DataFrame, returns: DataFrame) -> DataFrame:
     """Merged sales lines that at least one return names as its origin."""
-    referenced = key_set(returns, "id_trans_origen", alias="id_trans")
+    referenced = key_set(returns, "id_trans_origen", alias="id_trans", bound=returns.count())
     return merged_sales(sales.select(*SALES_COLUMNS).join(referenced, "id_trans", "left_semi"))
 
 
 def return_integrity_issues(spark: SparkSession, folder: str) -> DataFrame:
     """Returns with an unknown origin sale, a date before the sale, or another article or store."""
     returns = read_table(spark, folder, RETURNS)
-    origins = origin_sales(read_table(spark, folder, SALES), returns).select(
+    origins = origin_sales(read_spread(spark, folder, SALES), returns).select(
         F.col("id_trans").alias("id_trans_origen"), F.col("fec_trans").alias("_sale_date"),
         F.col("art_id").alias("_sale_art"), F.col("id_tienda").alias("_sale_store"), F.lit(True).alias("_found"))
     joined = returns.join(origins, "id_trans_origen", "left")
@@ -51,7 +51,7 @@ def returns_exceeding_sold_qty(spark: SparkSession, folder: str) -> DataFrame:
     returns = read_table(spark, folder, RETURNS)
     per_sale = returns.groupBy(F.col("id_trans_origen").alias("id_trans")).agg(
         F.sum("qty_devuelta").cast("bigint").alias("qty_returned"), F.count(F.lit(1)).alias("returns"))
-    origins = origin_sales(read_table(spark, folder, SALES), returns).select("id_trans", "qty_vendida")
+    origins = origin_sales(read_spread(spark, folder, SALES), returns).select("id_trans", "qty_vendida")
     return (origins.join(per_sale, "id_trans")
             .where(F.col("qty_returned") > F.col("qty_vendida"))
             .select("id_trans", "qty_vendida", "qty_returned", "returns"))
@@ -60,7 +60,7 @@ def returns_exceeding_sold_qty(spark: SparkSession, folder: str) -> DataFrame:
 def refund_exceeds_sale_value(spark: SparkSession, folder: str) -> DataFrame:
     """Returns refunding more than the returned units were paid for (2-decimal cap, half up)."""
     returns = read_table(spark, folder, RETURNS)
-    origins = origin_sales(read_table(spark, folder, SALES), returns).select(
+    origins = origin_sales(read_spread(spark, folder, SALES), returns).select(
         F.col("id_trans").alias("id_trans_origen"), "precio_unitario_venta", "descuento_aplicado")
     joined = returns.join(origins, "id_trans_origen")
     cap = round_half_up(F.col("qty_devuelta").cast("double") * F.col("precio_unitario_venta")
@@ -91,8 +91,9 @@ def return_rate_by_article(spark: SparkSession, folder: str) -> DataFrame:
 
 def return_reasons_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Returns, units and refunds per top-level category of the returned article and reason code."""
-    facts = broadcast_if_small(article_facts(read_table(spark, folder, ARTICLES)).select(
-        "art_id", F.col("_categ_n1").alias("id_categ_n1")))
+    articles = read_table(spark, folder, ARTICLES)
+    facts = broadcast_if_small(article_facts(articles).select("art_id", F.col("_categ_n1").alias("id_categ_n1")),
+                               bound=articles.count())
     returns = read_table(spark, folder, RETURNS).join(facts, "art_id")
     per = returns.groupBy("id_categ_n1", "motivo_cod").agg(
         F.count(F.lit(1)).alias("returns"), F.sum("qty_devuelta").cast("bigint").alias("units"),

@@ -25,7 +25,7 @@ from tableforge.operators.joins import broadcast_if_small
 from tableforge.operators.merge import merge_copies
 from tableforge.session import checkpoint_root, run_folder
 from tableforge.sources.retail import (ARTICLES, DATE_LAST, DATE_START, MEMBERS, PAYMENT_TYPES, SALES,
-                                       SALES_CHANNELS, STORES, SUPPLIERS, read_table)
+                                       SALES_CHANNELS, STORES, SUPPLIERS, read_spread, read_table)
 
 SALES_COLUMNS = ("id_trans", "id_miembro", "id_tienda", "art_id", "fec_trans", "hra_trans", "qty_vendida",
                  "precio_unitario_venta", "descuento_aplicado", "tipo_pago", "canal_venta", "ts_ingesta")
@@ -60,21 +60,31 @@ def unknown_references(child: DataFrame, column: str, parent: DataFrame, parent_
     """Distinct non-null values of ``child.column`` with no parent row, flagged for a join back.
 
     Both sides are reduced to distinct ids before the anti-join, so the large
-    child table is never shuffled whole; the (small) result is broadcast when
-    its checked size allows.
+    child table is never shuffled whole.  The result (normally a handful of
+    ids) is materialised once with ``checkpoint()``; its row count is then
+    cheap, and it is broadcast when that count allows.
     """
+    checkpoint_root(child.sparkSession)
     refs = child.select(F.col(column).alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
     parents = parent.select(F.col(parent_column).alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
     missing = refs.join(parents, "_ref", "left_anti").select(F.col("_ref").alias(column),
                                                               F.lit(True).alias(f"_unknown_{column}"))
-    return broadcast_if_small(missing)
+    return broadcast_if_small(missing.checkpoint())
 
 
-def with_reference_checks(sales: DataFrame, members: DataFrame, stores: DataFrame, articles: DataFrame) -> DataFrame:
-    """Sales rows plus _known_member, _known_store, _known_article and the article's _list_price, _categ_n1."""
-    facts = broadcast_if_small(article_facts(articles))
-    store_keys = broadcast_if_small(stores.select("id_tienda").distinct().withColumn("_store_row", F.lit(True)))
-    bad_members = unknown_references(sales, "id_miembro", members, "id_miembro")
+def with_reference_checks(sales: DataFrame, members: DataFrame, stores: DataFrame, articles: DataFrame,
+                          raw_sales: DataFrame | None = None) -> DataFrame:
+    """Sales rows plus _known_member, _known_store, _known_article and the article's _list_price, _categ_n1.
+
+    ``raw_sales`` (the unmerged table, when ``sales`` is its merged form) supplies
+    the member ids to check: a merged line's member is one of its raw values,
+    and reading one column of the raw scan avoids merging twice.
+    """
+    facts = broadcast_if_small(article_facts(articles), bound=articles.count())
+    store_keys = broadcast_if_small(stores.select("id_tienda").distinct().withColumn("_store_row", F.lit(True)),
+                                    bound=stores.count())
+    bad_members = unknown_references(raw_sales if raw_sales is not None else sales, "id_miembro", members,
+                                     "id_miembro")
     out = (sales.join(facts, "art_id", "left")
            .join(store_keys, "id_tienda", "left")
            .join(bad_members, "id_miembro", "left"))
@@ -108,7 +118,7 @@ def rejection_reasons(check_time: bool = False) -> F.Column:
 
 def classified_sales(sales: DataFrame, members: DataFrame, stores: DataFrame, articles: DataFrame) -> DataFrame:
     """Merged sales lines with their rejection reasons and the article's top category."""
-    checked = with_reference_checks(merged_sales(sales), members, stores, articles)
+    checked = with_reference_checks(merged_sales(sales), members, stores, articles, raw_sales=sales)
     return checked.withColumn("reasons", rejection_reasons())
 
 
@@ -137,19 +147,19 @@ def silver_sales_from(sales: DataFrame, members: DataFrame, stores: DataFrame, a
 
 def valid_sales(spark: SparkSession, folder: str, with_category: bool = False) -> DataFrame:
     """Valid sales lines of a dataset folder; ``with_category`` adds the article's id_categ_n1 and id_proveedor."""
-    return silver_sales_from(read_table(spark, folder, SALES), read_table(spark, folder, MEMBERS),
+    return silver_sales_from(read_spread(spark, folder, SALES), read_table(spark, folder, MEMBERS),
                              read_table(spark, folder, STORES), read_table(spark, folder, ARTICLES),
                              with_category=with_category)
 
 
 def merged_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Merged sales lines of a dataset folder, valid or not."""
-    return merged_sales(read_table(spark, folder, SALES))
+    return merged_sales(read_spread(spark, folder, SALES))
 
 
 def write_silver_sales(spark: SparkSession, folder: str, out_dir: str) -> dict[str, str]:
     """Write the cleaned table and the quarantine of rejected id_trans; re-running replaces both."""
-    classified = classified_sales(read_table(spark, folder, SALES), read_table(spark, folder, MEMBERS),
+    classified = classified_sales(read_spread(spark, folder, SALES), read_table(spark, folder, MEMBERS),
                                   read_table(spark, folder, STORES), read_table(spark, folder, ARTICLES))
     checkpoint_root(spark)
     classified = classified.checkpoint(eager=True)
@@ -165,7 +175,7 @@ def silver_articles_from(articles: DataFrame, suppliers: DataFrame) -> DataFrame
     cols = [c for c in articles.columns if c != "art_id"]
     merged = articles.groupBy("art_id").agg(*[F.min(c).alias(c) for c in cols], F.count(F.lit(1)).alias("copies"))
     supplier_keys = broadcast_if_small(suppliers.select("id_proveedor").where(F.col("id_proveedor").isNotNull())
-                                       .distinct().withColumn("_supplier_row", F.lit(True)))
+                                       .distinct().withColumn("_supplier_row", F.lit(True)), bound=suppliers.count())
     checked = merged.join(supplier_keys, "id_proveedor", "left")
     return checked.select("art_id", *cols, ean13.is_valid(F.col("cod_barra")).alias("barcode_valid"),
                           F.col("_supplier_row").isNotNull().alias("supplier_known"),
@@ -179,7 +189,7 @@ def silver_articles(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedupe_sales_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """One row per id_trans with copies merged (earliest arrival, first non-null values) and n_copies."""
-    return merged_sales(read_table(spark, folder, SALES))
+    return merged_sales(read_spread(spark, folder, SALES))
 
 
 def quarantine_invalid_sales(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -188,7 +198,7 @@ def quarantine_invalid_sales(spark: SparkSession, folder: str, out_dir: str | No
     Lines without a reason are written to a valid table and failing lines with
     their reasons to a quarantine table; together they hold every input row.
     """
-    checked = with_reference_checks(read_table(spark, folder, SALES), read_table(spark, folder, MEMBERS),
+    checked = with_reference_checks(read_spread(spark, folder, SALES), read_table(spark, folder, MEMBERS),
                                     read_table(spark, folder, STORES), read_table(spark, folder, ARTICLES))
     checkpoint_root(spark)
     flagged = checked.withColumn("reasons", rejection_reasons(check_time=True)).checkpoint()
@@ -285,3 +295,21 @@ SELECT art_id, cod_barra, desc_art, id_categ_n1, id_categ_n2, id_categ_n3, id_pr
   id_proveedor IN (SELECT id_proveedor FROM mstr_proveedores WHERE id_proveedor IS NOT NULL) AS supplier_known,
   copies
 FROM merged"""
+
+QUARANTINE_INVALID_SALES_SQL = f"""
+WITH arts AS (SELECT art_id, min(precio_lista) AS list_price FROM mstr_articulos GROUP BY 1),
+c AS (SELECT t.id_trans, t.ts_ingesta, list_sort(list_filter([
+        CASE WHEN t.fec_trans IS NULL OR NOT (t.fec_trans BETWEEN DATE '{DATE_START}' AND DATE '{DATE_LAST}')
+             THEN 'date_out_of_window' END,
+        CASE WHEN t.qty_vendida IS NULL OR NOT (t.qty_vendida BETWEEN 1 AND 99) THEN 'bad_quantity' END,
+        CASE WHEN a.art_id IS NOT NULL AND (t.precio_unitario_venta IS NULL OR t.precio_unitario_venta <= 0
+                  OR t.precio_unitario_venta > {MAX_PRICE_FACTOR} * a.list_price) THEN 'bad_price' END,
+        CASE WHEN t.hra_trans IS NOT NULL AND NOT regexp_full_match(t.hra_trans, '([01][0-9]|2[0-3]):[0-5][0-9]')
+             THEN 'bad_time' END,
+        CASE WHEN t.id_miembro NOT IN (SELECT id_miembro FROM crm_miembros WHERE id_miembro IS NOT NULL)
+             THEN 'unknown_member' END,
+        CASE WHEN t.id_tienda IS NULL OR t.id_tienda NOT IN (SELECT id_tienda FROM mstr_tiendas WHERE id_tienda IS NOT NULL)
+             THEN 'unknown_store' END,
+        CASE WHEN a.art_id IS NULL THEN 'unknown_article' END], lambda x: x IS NOT NULL)) AS reasons
+      FROM trans_ventas t LEFT JOIN arts a ON t.art_id = a.art_id)
+SELECT * FROM c WHERE len(reasons) > 0"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tableforge.functions.text import match_form
 from tableforge.operators.joins import broadcast_if_small
 from tableforge.session import checkpoint_root
-from tableforge.plans.silver import valid_sales
+from tableforge.plans.silver import SILVER_SALES_CTE_SQL, valid_sales
 from tableforge.sources.retail import ARTICLES, RETURNS, SUPPLIERS, read_table
 
 
@@ -75,3 +75,18 @@ def supplier_name_clusters(spark: SparkSession, folder: str) -> DataFrame:
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).cast("bigint").alias("cluster_size"))
     return comps.join(broadcast_if_small(sizes), "component").select(
         "id_proveedor", F.col("component").alias("cluster_id"), "cluster_size")
+
+
+# DuckDB reference.
+SUPPLIER_SCORECARD_SQL = f"""WITH {SILVER_SALES_CTE_SQL},
+s AS (SELECT id_proveedor, max(calificacion_calidad) AS calificacion_calidad, max(tiempo_repo_dias) AS tiempo_repo_dias
+      FROM mstr_proveedores GROUP BY 1),
+a AS (SELECT id_proveedor, count(DISTINCT art_id) AS articles FROM mstr_articulos GROUP BY 1),
+r AS (SELECT id_trans_origen AS id_trans, sum(qty_devuelta) AS q FROM post_devoluciones GROUP BY 1),
+l AS (SELECT silver.id_proveedor, sum(qty_vendida) AS units, sum(line_value) AS revenue, sum(r.q) AS ret
+      FROM silver LEFT JOIN r USING (id_trans) GROUP BY 1)
+SELECT s.id_proveedor, s.calificacion_calidad, s.tiempo_repo_dias, coalesce(a.articles, 0) AS articles,
+       coalesce(l.units, 0) AS units_sold, coalesce(l.revenue, 0.0) AS revenue,
+       coalesce(l.ret, 0) AS units_returned,
+       CASE WHEN coalesce(l.units, 0) > 0 THEN coalesce(l.ret, 0) / l.units END AS return_rate
+FROM s LEFT JOIN a USING (id_proveedor) LEFT JOIN l USING (id_proveedor)"""

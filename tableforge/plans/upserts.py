@@ -60,3 +60,10 @@ def upsert_latest_stock(spark: SparkSession, folder: str, out_dir: str | None =
     if batches:
         table.merge(batches[-1][0] + "-again", batches[-1][1], merge_latest_stock)
     return table.current()
+
+
+# DuckDB reference: all copies merged in arrival order, earliest and latest arrival kept.
+UPSERT_SALES_BY_KEY_SQL = (
+    "SELECT id_trans, "
+    + ", ".join(f"arg_min({c}, (ts_ingesta, {c})) FILTER (WHERE {c} IS NOT NULL) AS {c}" for c in SALES_VALUE_COLUMNS)
+    + ", min(ts_ingesta) AS first_seen, max(ts_ingesta) AS last_seen FROM trans_ventas GROUP BY id_trans")
