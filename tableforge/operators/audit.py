@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableforge.operators.joins import broadcast_if_small
+from tableforge.operators.merge import row_fingerprint
 
 
 def _union_all(parts: Sequence[DataFrame]) -> DataFrame:
@@ -25,10 +26,13 @@ def _union_all(parts: Sequence[DataFrame]) -> DataFrame:
 def duplicate_keys(df: DataFrame, table_name: str, key: str) -> DataFrame:
     """(table_name, key_column, rows, distinct_keys, repeated_keys, extra_rows, identical_extra_rows).
 
-    Whole rows are grouped first (nulls equal nulls), then those groups by key;
-    both aggregations combine map-side, so a key held by many rows stays cheap.
+    Whole rows are grouped first (nulls equal nulls, compared by a 128-bit
+    fingerprint), then those groups by key; both aggregations combine
+    map-side, so a key held by many rows stays cheap.
     """
-    whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    # whole rows are compared by fingerprint, so only the key and 16 bytes per row are shuffled
+    whole = (df.select(F.col(key), *row_fingerprint(df.columns)).groupBy(key, "_fp1", "_fp2")
+             .agg(F.count(F.lit(1)).alias("_n")))
     per_key = whole.groupBy(key).agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_variants"))
     stats = per_key.agg(
         F.sum("_rows").alias("rows"),

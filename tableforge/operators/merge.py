@@ -42,6 +42,20 @@ def merge_copies(df: DataFrame, key: str | Sequence[str], order_col: str, column
     return merged.select(*ordered, *extra)
 
 
+def row_fingerprint(columns: Sequence[str]) -> list[F.Column]:
+    """Two independent 64-bit hashes of whole rows, with a null mask so that nulls in different places differ.
+
+    Grouping by the pair instead of by every column moves 16 bytes per row
+    through a shuffle instead of the whole row; two different rows share both
+    hashes with probability about 2^-128.
+    """
+    mask = F.lit(0).cast("long")
+    for i, c in enumerate(columns):
+        mask = mask + F.when(F.col(c).isNull(), F.lit(1 << (i % 62))).otherwise(F.lit(0)).cast("long")
+    values = [F.col(c) for c in columns]
+    return [F.xxhash64(mask, *values).alias("_fp1"), F.xxhash64(F.lit("second"), mask, *values).alias("_fp2")]
+
+
 def null_cells(columns: Sequence[str]) -> F.Column:
     """Number of null cells among ``columns`` of a row."""
     total = F.lit(0)

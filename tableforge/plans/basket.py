@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tableforge.operators.joins import broadcast_if_small
 from tableforge.plans.silver import SILVER_SALES_CTE_SQL, valid_sales
+from tableforge.session import checkpoint_root
 
 VISIT = ("id_miembro", "id_tienda", "fec_trans")
 
@@ -29,30 +30,25 @@ def article_pairs(visit_articles: DataFrame, visit_cols=VISIT, min_visits: int =
 
     ``visit_articles`` holds distinct (visit columns..., art_id) rows.
     """
+    visit = list(visit_cols)
     frequent = (visit_articles.groupBy("art_id").agg(F.count(F.lit(1)).alias("_v"))
                 .where(F.col("_v") >= min_visits).select("art_id"))
-    kept = visit_articles.join(broadcast_if_small(frequent), "art_id", "left_semi")
-    visit = F.struct(*[F.col(c) for c in visit_cols])
-    rows = kept.select(visit.alias("_visit"), "art_id")
+    kept = visit_articles.join(broadcast_if_small(frequent), "art_id", "left_semi").select(*visit, "art_id")
     # only visits larger than one block need splitting; they are few, and the list is size-checked
-    sizes = rows.groupBy("_visit").agg(F.count(F.lit(1)).alias("_d"))
+    sizes = kept.groupBy(*visit).agg(F.count(F.lit(1)).alias("_d"))
     large = broadcast_if_small(sizes.where(F.col("_d") > block_size))
-    sized = rows.join(large, "_visit", "left").withColumn("_d", F.coalesce(F.col("_d"), F.lit(block_size)))
-    return _pairs_from_sized(sized, min_visits, block_size)
-
-
-def _pairs_from_sized(sized: DataFrame, min_visits: int, block_size: int) -> DataFrame:
+    sized = kept.join(large, visit, "left").withColumn("_d", F.coalesce(F.col("_d"), F.lit(block_size)))
     blocks = F.greatest(F.lit(1), F.ceil(F.col("_d") / F.lit(block_size))).cast("int")
     tagged = (sized.withColumn("_blocks", blocks)
               .withColumn("_block", F.pmod(F.xxhash64("art_id"), F.col("_blocks")).cast("int")))
     # each row meets every block of its visit: key (visit, low block, high block)
     other = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
-    spread = tagged.select("_visit", "art_id", "_block", other.alias("_other"))
-    keyed = spread.select("_visit", "art_id", "_block",
+    spread = tagged.select(*visit, "art_id", "_block", other.alias("_other"))
+    keyed = spread.select(*visit, "art_id", "_block",
                           F.least("_block", "_other").alias("_lo"), F.greatest("_block", "_other").alias("_hi"))
-    left = keyed.select("_visit", "_lo", "_hi", F.col("art_id").alias("art_a"), F.col("_block").alias("_ba"))
-    right = keyed.select("_visit", "_lo", "_hi", F.col("art_id").alias("art_b"), F.col("_block").alias("_bb"))
-    met = left.join(right, ["_visit", "_lo", "_hi"]).where(
+    left = keyed.select(*visit, "_lo", "_hi", F.col("art_id").alias("art_a"), F.col("_block").alias("_ba"))
+    right = keyed.select(*visit, "_lo", "_hi", F.col("art_id").alias("art_b"), F.col("_block").alias("_bb"))
+    met = left.join(right, [*visit, "_lo", "_hi"]).where(
         (F.col("art_a") < F.col("art_b"))
         & (F.least("_ba", "_bb") == F.col("_lo")) & (F.greatest("_ba", "_bb") == F.col("_hi")))
     return (met.groupBy("art_a", "art_b").agg(F.count(F.lit(1)).alias("visits"))
@@ -61,9 +57,10 @@ def _pairs_from_sized(sized: DataFrame, min_visits: int, block_size: int) -> Dat
 
 def co_purchased_article_pairs(spark: SparkSession, folder: str, min_visits: int = 3) -> DataFrame:
     """Article pairs bought together in at least ``min_visits`` visits, with their support."""
-    lines = valid_sales(spark, folder).select(*VISIT, "art_id")
-    visit_articles = lines.distinct()
-    total_visits = lines.select(*VISIT).distinct().count()
+    checkpoint_root(spark)
+    # materialised once: the size checks and the pair join all read it
+    visit_articles = valid_sales(spark, folder).select(*VISIT, "art_id").distinct().checkpoint()
+    total_visits = visit_articles.select(*VISIT).distinct().count()
     pairs = article_pairs(visit_articles, VISIT, min_visits)
     return pairs.select("art_a", "art_b", F.col("visits").cast("bigint"),
                         (F.col("visits") / F.lit(float(max(total_visits, 1)))).alias("support"))

@@ -77,10 +77,21 @@ def _returns_per_line(returns: DataFrame) -> DataFrame:
         F.max_by(F.col("estado_devolucion"), F.struct("fec_devolucion", "id_devolucion")).alias("latest_status"))
 
 
+def returns_by_line(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Return aggregates per origin id_trans, broadcast when the returns table is small enough.
+
+    The bound is the returns row count (from Parquet footers): one aggregate
+    row per returned line at most, so the large sales side is not shuffled.
+    """
+    returns = read_table(spark, folder, RETURNS)
+    per_line = _returns_per_line(returns)
+    return broadcast_if_small(per_line.select("id_trans", *columns) if columns else per_line, bound=returns.count())
+
+
 def return_rate_by_article(spark: SparkSession, folder: str) -> DataFrame:
     """Units returned against units sold per article, returns attributed to their origin line's article."""
     silver = valid_sales(spark, folder).select("id_trans", "art_id", "qty_vendida")
-    per_line = _returns_per_line(read_table(spark, folder, RETURNS)).select("id_trans", "returns", "qty_returned")
+    per_line = returns_by_line(spark, folder, "returns", "qty_returned")
     lines = silver.join(per_line, "id_trans", "left")
     per = lines.groupBy("art_id").agg(
         F.sum("qty_vendida").cast("bigint").alias("units_sold"),
@@ -104,7 +115,7 @@ def return_reasons_by_category(spark: SparkSession, folder: str) -> DataFrame:
 def sales_return_status(spark: SparkSession, folder: str) -> DataFrame:
     """For every valid line with returns: count, units, refunds, latest status, fully returned flag."""
     silver = valid_sales(spark, folder).select("id_trans", "qty_vendida")
-    per_line = _returns_per_line(read_table(spark, folder, RETURNS))
+    per_line = returns_by_line(spark, folder)
     return silver.join(per_line, "id_trans").select(
         "id_trans", "returns", "qty_returned", "refund_total", "latest_status",
         (F.col("qty_returned") >= F.col("qty_vendida")).alias("fully_returned"))

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from tableforge.functions.text import match_form
 from tableforge.operators.joins import broadcast_if_small
 from tableforge.session import checkpoint_root
+from tableforge.plans.returns import returns_by_line
 from tableforge.plans.silver import SILVER_SALES_CTE_SQL, valid_sales
-from tableforge.sources.retail import ARTICLES, RETURNS, SUPPLIERS, read_table
+from tableforge.sources.retail import ARTICLES, SUPPLIERS, read_table
 
 
 def supplier_scorecard(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,8 +29,7 @@ def supplier_scorecard(spark: SparkSession, folder: str) -> DataFrame:
         F.count_distinct("art_id").alias("articles"))
     silver = valid_sales(spark, folder, with_category=True).select(
         "id_trans", "id_proveedor", "qty_vendida", "line_value")
-    returned = read_table(spark, folder, RETURNS).groupBy(F.col("id_trans_origen").alias("id_trans")).agg(
-        F.sum("qty_devuelta").alias("_qty_returned"))
+    returned = returns_by_line(spark, folder, "qty_returned").withColumnRenamed("qty_returned", "_qty_returned")
     per_supplier = silver.join(returned, "id_trans", "left").groupBy("id_proveedor").agg(
         F.sum("qty_vendida").alias("units_sold"), F.sum("line_value").alias("revenue"),
         F.sum("_qty_returned").alias("units_returned"))

@@ -51,10 +51,10 @@ def upsert_sales_by_key(spark: SparkSession, folder: str, out_dir: str | None =
 
 
 def upsert_latest_stock(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Merge snapshot batches (monthly, newest first, one re-applied) into a current-stock table."""
+    """Merge snapshot batches (yearly, newest first, one re-applied) into a current-stock table."""
     table = VersionedTable(spark, out_dir or run_folder(spark, "upsert_latest_stock"))
     stock = read_table(spark, folder, STOCK)
-    batches = batches_by(stock, F.year("fec_snapshot") * 100 + F.quarter("fec_snapshot"), spark)
+    batches = batches_by(stock, F.year("fec_snapshot"), spark)
     for batch_id, batch in reversed(batches):
         table.merge(batch_id, batch, merge_latest_stock)
     if batches:
