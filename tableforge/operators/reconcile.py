@@ -48,6 +48,7 @@ def exact_status(actual: F.Column, expected: F.Column) -> F.Column:
 
 def reconcile_tolerant(counts: DataFrame, expected: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """One row per expectation (table_name, expected_rows): actual count and a tolerant verdict."""
+    # counts hold one row per table: a bounded broadcast
     joined = expected.select("table_name", F.col("expected_rows").cast("bigint")).join(
         F.broadcast(counts), "table_name", "left")
     return joined.select("table_name", F.col("actual_rows").cast("bigint"), "expected_rows",
@@ -56,6 +57,7 @@ def reconcile_tolerant(counts: DataFrame, expected: DataFrame, tolerance: float
 
 def reconcile_exact(counts: DataFrame, expected: DataFrame) -> DataFrame:
     """One row per table named in either input; 'OK' only for equal non-null counts."""
+    # counts hold one row per table: a bounded broadcast
     joined = expected.select("table_name", F.col("expected_rows").cast("bigint")).join(
         F.broadcast(counts), "table_name", "full_outer")
     return joined.select("table_name", F.col("actual_rows").cast("bigint"), "expected_rows",

@@ -48,6 +48,7 @@ def reconcile_counts_tolerant(spark: SparkSession, folder: str) -> DataFrame:
 def verify_exported_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Exact comparison of exported counts, one row per target and per retail table without one."""
     expected = expected_counts(spark, folder, "exported_rows")
+    # the count targets are a small control table: one row per table
     names = list(dict.fromkeys([r[0] for r in expected.select("table_name").collect()] + list(RETAIL_TABLES)))
     return reconcile.reconcile_exact(_named_counts(spark, folder, names), expected)
 

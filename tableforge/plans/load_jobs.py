@@ -16,6 +16,7 @@ COUNT_TARGETS = "count_targets"
 
 def load_report(report: DataFrame, expected: DataFrame) -> DataFrame:
     """Audit rows joined to expected base volumes: count verdict within 1% and rows per second."""
+    # count targets: a small control table with one row per table
     joined = report.join(F.broadcast(expected), "table_name", "left")
     return joined.select(
         "table_name", "status", "rows_loaded", "db_rows", F.col("base_rows").cast("bigint").alias("expected_rows"),

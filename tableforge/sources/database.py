@@ -152,6 +152,7 @@ def load_manifest(spark: SparkSession, manifest: list[tuple[str, int, int]],
 
 def assert_loads_ok(report: DataFrame) -> None:
     """Raise (a failing exit for a command line) when any entry failed."""
+    # one audit row per manifest entry
     failed = [r["table_name"] for r in report.where(F.col("status") == "failed").select("table_name").collect()]
     if failed:
         raise SystemExit(f"load failed for: {', '.join(failed)}")
