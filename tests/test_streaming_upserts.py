@@ -84,3 +84,28 @@ def test_stock_upsert_is_order_free_and_idempotent(spark, scratch):
     got = upserts.upsert_latest_stock(spark, folder, f"{scratch}/stock")
     want = inventory.latest_snapshot(read_table(spark, folder, "inv_stock_diario")).select(*got.columns)
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_landing_stream_restart_and_resent_files(spark, scratch):
+    from tableforge.plans import landing_jobs
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    lines = read_table(spark, folder, "landing_lines")
+    names = sorted(r[0] for r in lines.select("file_name").distinct().collect())
+    for i, name in enumerate(names):
+        lines.where(F.col("file_name") == name).coalesce(1).write.parquet(f"{scratch}/stage/f{i}")
+    watched = f"{scratch}/landing"
+    os.makedirs(watched)
+    # files land in reverse name order; the job stops after the first one and is restarted
+    order = list(reversed(range(len(names))))
+    os.rename(f"{scratch}/stage/f{order[0]}", f"{watched}/f{order[0]}")
+    jobs.landing_returns(spark, f"{watched}/*", f"{scratch}/out", max_files=1)
+    for i in order[1:]:
+        os.rename(f"{scratch}/stage/f{i}", f"{watched}/f{i}")
+    path = jobs.landing_returns(spark, f"{watched}/*", f"{scratch}/out", max_files=1)
+    got = VersionedTable(spark, path).current().select(*landing_jobs.landing.RETURN_COLUMNS)
+    want = landing_jobs.landing.first_good_rows(landing_jobs.landing.validate_returns(
+        landing_jobs.landing.parse_lines(lines)))
+    assert got.count() == want.count() == got.select("id_devolucion").distinct().count()
+    assert got.exceptAll(want.select(*got.columns)).count() == 0
+    quarantined = spark.read.parquet(f"{scratch}/out/quarantine")
+    assert quarantined.count() == quarantined.select("file_name", "line_no").distinct().count() > 0
