@@ -265,13 +265,13 @@ def _defect_sql(table: str) -> str:
     bad = " OR ".join(f"({_outside_sql(c, r)})" for c, r in _OUT_OF_RANGE[table])
     parts = [f"SELECT '{table}' AS table_name, 'duplicates' AS defect, "
              f"(count(*) - count(DISTINCT {key})) / count(DISTINCT {key}) AS observed_rate, "
-             f"{DUPLICATE_RATE} AS configured_rate FROM {table}",
-             f"SELECT '{table}', 'nulls', ({nulls}) / (count(*) * {len(text)}), {NULL_RATE} FROM {table}",
-             f"SELECT '{table}', 'out_of_range', count(*) FILTER (WHERE {bad}) / count(*), {OUT_OF_RANGE_RATE} "
+             f"CAST({DUPLICATE_RATE} AS DOUBLE) AS configured_rate FROM {table}",
+             f"SELECT '{table}', 'nulls', ({nulls}) / (count(*) * {len(text)}), CAST({NULL_RATE} AS DOUBLE) FROM {table}",
+             f"SELECT '{table}', 'out_of_range', count(*) FILTER (WHERE {bad}) / count(*), CAST({OUT_OF_RANGE_RATE} AS DOUBLE) "
              f"FROM {table}"]
     if refs:
         parts.append(f"SELECT '{table}', 'broken_fk', count(*) FILTER (WHERE {broken}) / count(*), "
-                     f"{BROKEN_REFERENCE_RATE} FROM {table}")
+                     f"CAST({BROKEN_REFERENCE_RATE} AS DOUBLE) FROM {table}")
     return " UNION ALL ".join(parts)
 
 

@@ -187,7 +187,7 @@ SELECT {k},
   floor((CAST(100 AS DOUBLE) + CAST(9900 AS DOUBLE) * {_u_sql(t, 'amount', k)}) * CAST(100 AS DOUBLE)
         + CAST(0.5 AS DOUBLE)) / CAST(100 AS DOUBLE) AS amount,
   [{pays}][1 + {_h_sql(t, 'pay', k)} % 4] AS pay,
-  CASE WHEN {_u_sql(t, 'flag', k)} < 0.9 THEN 1 ELSE 0 END AS flag,
+  CAST(CASE WHEN {_u_sql(t, 'flag', k)} < 0.9 THEN 1 ELSE 0 END AS BIGINT) AS flag,
   CAST(DATE '{DATE_START}' + CAST({_h_sql(t, 'day', k)} % 730 AS INTEGER) AS DATE) AS day,
   lpad(CAST({_h_sql(t, 'hhmm:hour', k)} % 24 AS VARCHAR), 2, '0') || ':'
     || lpad(CAST({_h_sql(t, 'hhmm:minute', k)} % 60 AS VARCHAR), 2, '0') AS hhmm,

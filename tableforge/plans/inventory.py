@@ -138,7 +138,7 @@ def _inventory_turnover_sql() -> str:
     return f"""WITH {SILVER_SALES_CTE_SQL}, {RESOLVED_STOCK_CTE_SQL},
 h AS (SELECT art_id, id_tienda, date_trunc('month', fec_snapshot)::DATE AS month, count(*) AS snapshots,
              avg(stock_fisico) AS avg_on_hand FROM resolved GROUP BY 1, 2, 3),
-u AS (SELECT art_id, id_tienda, date_trunc('month', fec_trans)::DATE AS month, sum(qty_vendida) AS units_sold
+u AS (SELECT art_id, id_tienda, date_trunc('month', fec_trans)::DATE AS month, CAST(sum(qty_vendida) AS BIGINT) AS units_sold
       FROM silver GROUP BY 1, 2, 3)
 SELECT h.art_id, h.id_tienda, h.month, h.snapshots, h.avg_on_hand, coalesce(u.units_sold, 0) AS units_sold,
        CASE WHEN h.avg_on_hand <> 0 THEN coalesce(u.units_sold, 0) / h.avg_on_hand END AS turnover

@@ -137,7 +137,7 @@ i AS (SELECT id_devolucion, id_trans_origen, list_sort(list_filter([
 SELECT * FROM i WHERE len(issues) > 0"""
 
 RETURNS_EXCEEDING_SOLD_QTY_SQL = f"""WITH {ORIGIN_CTE_SQL},
-p AS (SELECT id_trans_origen AS id_trans, sum(qty_devuelta) AS qty_returned, count(*) AS returns
+p AS (SELECT id_trans_origen AS id_trans, CAST(sum(qty_devuelta) AS BIGINT) AS qty_returned, count(*) AS returns
       FROM post_devoluciones GROUP BY 1)
 SELECT m.id_trans, m.qty_vendida, p.qty_returned, p.returns FROM merged m JOIN p USING (id_trans)
 WHERE p.qty_returned > m.qty_vendida"""
@@ -151,20 +151,20 @@ SELECT id_devolucion, id_trans_origen, vr_reembolso, max_refund, vr_reembolso -
 FROM j WHERE vr_reembolso > max_refund"""
 
 RETURNS_PER_LINE_CTE_SQL = """per_line AS (
-  SELECT id_trans_origen AS id_trans, count(*) AS returns, sum(qty_devuelta) AS qty_returned,
+  SELECT id_trans_origen AS id_trans, count(*) AS returns, CAST(sum(qty_devuelta) AS BIGINT) AS qty_returned,
          sum(vr_reembolso) AS refund_total,
          arg_max(estado_devolucion, (fec_devolucion, id_devolucion)) AS latest_status
   FROM post_devoluciones GROUP BY 1)"""
 
 RETURN_RATE_BY_ARTICLE_SQL = f"""WITH {SILVER_SALES_CTE_SQL}, {RETURNS_PER_LINE_CTE_SQL}
-SELECT s.art_id, sum(s.qty_vendida) AS units_sold, coalesce(sum(p.qty_returned), 0) AS units_returned,
-       coalesce(sum(p.returns), 0) AS returns,
-       coalesce(sum(p.qty_returned), 0) / sum(s.qty_vendida) AS return_rate
+SELECT s.art_id, CAST(sum(s.qty_vendida) AS BIGINT) AS units_sold, coalesce(CAST(sum(p.qty_returned) AS BIGINT), 0) AS units_returned,
+       coalesce(CAST(sum(p.returns) AS BIGINT), 0) AS returns,
+       coalesce(CAST(sum(p.qty_returned) AS BIGINT), 0) / CAST(sum(s.qty_vendida) AS BIGINT) AS return_rate
 FROM silver s LEFT JOIN per_line p USING (id_trans) GROUP BY s.art_id"""
 
 RETURN_REASONS_BY_CATEGORY_SQL = """
 WITH c AS (SELECT art_id, min(id_categ_n1) AS id_categ_n1 FROM mstr_articulos GROUP BY 1),
-p AS (SELECT c.id_categ_n1, r.motivo_cod, count(*) AS returns, sum(r.qty_devuelta) AS units,
+p AS (SELECT c.id_categ_n1, r.motivo_cod, count(*) AS returns, CAST(sum(r.qty_devuelta) AS BIGINT) AS units,
              sum(r.vr_reembolso) AS refund_total FROM post_devoluciones r JOIN c USING (art_id) GROUP BY 1, 2)
 SELECT *, returns / sum(returns) OVER (PARTITION BY id_categ_n1) AS share FROM p"""
 

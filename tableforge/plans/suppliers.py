@@ -82,8 +82,8 @@ SUPPLIER_SCORECARD_SQL = f"""WITH {SILVER_SALES_CTE_SQL},
 s AS (SELECT id_proveedor, max(calificacion_calidad) AS calificacion_calidad, max(tiempo_repo_dias) AS tiempo_repo_dias
       FROM mstr_proveedores GROUP BY 1),
 a AS (SELECT id_proveedor, count(DISTINCT art_id) AS articles FROM mstr_articulos GROUP BY 1),
-r AS (SELECT id_trans_origen AS id_trans, sum(qty_devuelta) AS q FROM post_devoluciones GROUP BY 1),
-l AS (SELECT silver.id_proveedor, sum(qty_vendida) AS units, sum(line_value) AS revenue, sum(r.q) AS ret
+r AS (SELECT id_trans_origen AS id_trans, CAST(sum(qty_devuelta) AS BIGINT) AS q FROM post_devoluciones GROUP BY 1),
+l AS (SELECT silver.id_proveedor, CAST(sum(qty_vendida) AS BIGINT) AS units, sum(line_value) AS revenue, CAST(sum(r.q) AS BIGINT) AS ret
       FROM silver LEFT JOIN r USING (id_trans) GROUP BY 1)
 SELECT s.id_proveedor, s.calificacion_calidad, s.tiempo_repo_dias, coalesce(a.articles, 0) AS articles,
        coalesce(l.units, 0) AS units_sold, coalesce(l.revenue, 0.0) AS revenue,
