@@ -20,7 +20,7 @@ from tableforge.session import build_session
 
 
 def _generate(args, spark) -> int:
-    from tableforge.plans.generate import DEFAULT_VOLUMES, DatasetSpec, generate_dataset
+    from tableforge.plans.generate import DEFAULT_VOLUMES, DatasetSpec, control_tables, generate_dataset
     from tableforge.sources.files import check_formats, export_tables
     formats = check_formats([f.strip() for f in args.formats.split(",") if f.strip()])
     if os.path.isdir(args.out) and os.listdir(args.out) and not args.replace:
@@ -29,6 +29,9 @@ def _generate(args, spark) -> int:
     volumes = {name: max(1, int(round(n * args.scale))) for name, n in DEFAULT_VOLUMES.items()}
     spec = DatasetSpec(seed=args.seed, volumes=volumes)
     export_tables(spark, generate_dataset(spark, spec), args.out, formats).show(truncate=False)
+    # count targets and manifest beside the Parquet tables, so the folder can be loaded and verified
+    for name, df in control_tables(spark, spec).items():
+        df.coalesce(1).write.mode("overwrite").parquet(f"{args.out.rstrip('/')}/parquet/{name}.parquet")
     return 0
 
 
