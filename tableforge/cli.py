@@ -2,6 +2,7 @@
 
     python -m tableforge generate --out DIR [--seed 42] [--scale 1.0] [--formats csv,parquet]
     python -m tableforge load --data DIR --jdbc-url URL [--jdbc-driver CLASS] [--user U --password P]
+                              [--from-csv EXPORT_DIR]
     python -m tableforge reconcile --data DIR        # counts within 1% of base volumes
     python -m tableforge verify --data DIR           # exact exported counts; exit 1 on any mismatch
 
@@ -42,7 +43,7 @@ def _load(args, spark) -> int:
     if args.user:
         props.update(user=args.user, password=args.password or "")
     dialect = database.DIALECTS["derby" if args.jdbc_url.startswith("jdbc:derby:") else "sqlserver"]
-    report = load_exports(spark, args.data, database.Target(args.jdbc_url, props, dialect))
+    report = load_exports(spark, args.data, database.Target(args.jdbc_url, props, dialect), csv_root=args.from_csv)
     report.show(truncate=False)
     failed = report.where("status = 'failed'").count()
     return 1 if failed else 0
@@ -78,6 +79,7 @@ def main(argv: list[str] | None = None) -> int:
     load.add_argument("--jdbc-driver", default=None)
     load.add_argument("--user", default=None)
     load.add_argument("--password", default=None)
+    load.add_argument("--from-csv", default=None, help="load the CSV exports under this folder, types inferred")
     for name in ("reconcile", "verify"):
         p = sub.add_parser(name)
         p.add_argument("--data", required=True)

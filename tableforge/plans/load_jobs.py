@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tableforge.operators.reconcile import tolerant_status
 from tableforge.session import run_folder
-from tableforge.sources import database
+from tableforge.sources import database, files
 from tableforge.sources.retail import read_table, try_read_table
 
 MANIFEST = "load_manifest"
@@ -25,11 +25,17 @@ def load_report(report: DataFrame, expected: DataFrame) -> DataFrame:
         "load_order").orderBy("load_order").drop("load_order")
 
 
-def load_exports(spark: SparkSession, folder: str, target: database.Target) -> DataFrame:
-    """Load every manifest entry's table from ``folder`` into ``target``; the audited, reconciled report."""
+def load_exports(spark: SparkSession, folder: str, target: database.Target, csv_root: str | None = None) -> DataFrame:
+    """Load every manifest entry's table into ``target``; the audited, reconciled report.
+
+    Tables come from the Parquet tables of ``folder``, or, with ``csv_root``,
+    from the CSV exports under it, typed by inference over all their values.
+    """
     entries = [(r["table_name"], int(r["batch_size"]), int(r["load_order"]))
                for r in read_table(spark, folder, MANIFEST).collect()]  # a small control table
-    report = database.load_manifest(spark, entries, lambda name: try_read_table(spark, folder, name), target)
+    source = (files.csv_table_source(spark, csv_root) if csv_root
+              else (lambda name: try_read_table(spark, folder, name)))
+    report = database.load_manifest(spark, entries, source, target)
     expected = read_table(spark, folder, COUNT_TARGETS).select("table_name", "base_rows")
     return load_report(report, expected)
 

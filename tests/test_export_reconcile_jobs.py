@@ -51,3 +51,19 @@ def test_dirty_and_reconcile_counts(spark):
             assert abs(row["null_cells"] / cells - 0.05) < 5 * math.sqrt(0.05 * 0.95 / cells) + 1e-9
         else:
             assert row["null_cells"] == 0
+
+
+def test_load_from_csv_exports_with_inferred_types(spark, scratch):
+    from tableforge.plans import load_jobs
+    from tableforge.sources import database
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    file_jobs.export_dataset_files(spark, folder, out_dir=scratch, formats=["csv"])
+    typed = files.read_csv_inferred(spark, f"{scratch}/csv/trans_ventas.csv")
+    kinds = dict((f.name, f.dataType.simpleString()) for f in typed.schema)
+    assert kinds["id_trans"] == "bigint" and kinds["precio_unitario_venta"] == "double"
+    assert kinds["hra_trans"] == "string" and kinds["fec_trans"] == "string"
+    report = {r["table_name"]: r for r in load_jobs.load_exports(
+        spark, folder, database.derby_target(f"{scratch}/db"), csv_root=scratch).collect()}
+    for name in RETAIL_TABLES:
+        assert report[name]["status"] == "loaded"
+        assert report[name]["db_rows"] == read_table(spark, folder, name).count()
