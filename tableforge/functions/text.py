@@ -18,17 +18,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Unicode blocks whose precomposed letters are mapped to their base letter: Latin-1 Supplement and
+# Latin Extended-A/B, Greek, Cyrillic, and Latin Extended Additional.
+DECOMPOSED_BLOCKS = ((0x00C0, 0x0250), (0x0370, 0x0400), (0x0400, 0x0500), (0x1E00, 0x1F00))
+
+
 @lru_cache(maxsize=1)
 def _decomposition_table() -> tuple[str, str]:
-    """Precomposed letters of the Latin blocks whose decomposition is one ASCII letter plus marks."""
+    """Precomposed letters whose canonical decomposition is one base letter followed by combining marks."""
     source, target = [], []
-    for code in range(0xC0, 0x250):
-        ch = chr(code)
-        decomposed = unicodedata.normalize("NFD", ch)
-        base, marks = decomposed[0], decomposed[1:]
-        if len(decomposed) > 1 and base.isascii() and all(unicodedata.combining(m) for m in marks):
-            source.append(ch)
-            target.append(base)
+    for start, end in DECOMPOSED_BLOCKS:
+        for code in range(start, end):
+            ch = chr(code)
+            decomposed = unicodedata.normalize("NFD", ch)
+            base, marks = decomposed[0], decomposed[1:]
+            if marks and not unicodedata.combining(base) and all(unicodedata.combining(m) for m in marks):
+                source.append(ch)
+                target.append(base)
     return "".join(source), "".join(target)
 
 
