@@ -142,7 +142,7 @@ def silver_sales_from(sales: DataFrame, members: DataFrame, stores: DataFrame, a
                       with_category: bool = False) -> DataFrame:
     """Valid merged sales lines; ``with_category`` keeps the article's id_categ_n1."""
     silver = to_silver(classified_sales(sales, members, stores, articles))
-    return silver if with_category else silver.drop("id_categ_n1", "id_proveedor")
+    return silver if with_category else silver.select(*SILVER_COLUMNS)
 
 
 def valid_sales(spark: SparkSession, folder: str, with_category: bool = False) -> DataFrame:
@@ -164,7 +164,7 @@ def write_silver_sales(spark: SparkSession, folder: str, out_dir: str) -> dict[s
     checkpoint_root(spark)
     classified = classified.checkpoint(eager=True)
     valid_path, rejected_path = f"{out_dir}/silver_sales", f"{out_dir}/silver_sales_rejected"
-    to_silver(classified).drop("id_categ_n1", "id_proveedor").write.mode("overwrite").parquet(valid_path)
+    to_silver(classified).select(*SILVER_COLUMNS).write.mode("overwrite").parquet(valid_path)
     (classified.where(F.size("reasons") > 0).select("id_trans", "ts_ingesta", "reasons")
      .write.mode("overwrite").parquet(rejected_path))
     return {"valid": valid_path, "rejected": rejected_path}
