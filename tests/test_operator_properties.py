@@ -74,3 +74,20 @@ def test_value_ranks_match_sql_rank(spark, values, ascending, parts):
     got = {r["v"]: r["rank"] for r in value_ranks(df, "v", ascending=ascending, partitions=parts).collect()}
     want = pd.Series(values).rank(method="min", ascending=ascending)
     assert all(got[v] == int(r) for v, r in zip(values, want))
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.integers(0, 3000), st.sampled_from([0.0005, 0.001, 0.01, 0.037, 0.5, 1.0]), st.integers(0, 99))
+def test_exact_sample_is_the_smallest_keyed_hashes(spark, n, rate, seed):
+    import hashlib
+    import math
+
+    from tableforge.operators.defects import exact_sample
+    df = spark.range(1, n + 1).withColumnRenamed("id", "k")
+    got = sorted(r["k"] for r in exact_sample(df, ["k"], rate, seed, "t").collect())
+    k = math.floor(n * rate)
+
+    def h(key):
+        return int(hashlib.md5(f"{seed}|t|dup|{key}".encode()).hexdigest()[:13], 16)
+
+    assert got == sorted(sorted(range(1, n + 1), key=lambda key: (h(key), key))[:k])
