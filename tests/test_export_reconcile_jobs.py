@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 import os
 
-from pyspark.sql import functions as F
 
 from tableforge.plans import audits, defect_jobs, file_jobs
 from tableforge.sources import files
