@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from tableforge.llm.components import components
 from tableforge.llm.shingles import SIGNATURE, set_digest, shingle_sets, signature
 from tableforge.llm.staging import staged
+from tableforge.operators.joins import broadcast_if_small
 from tableforge.sources.retail import read_table
 
 TREES = 12
@@ -132,14 +133,15 @@ def _candidates(sets: DataFrame, floor: float) -> DataFrame:
                        .where("n > 1"), "tree-nodes")
         # trees often separate the same documents: compare each group of members once
         small = nodes.where(F.col("n") <= NODE_SIZE).groupBy("members", "n").agg(F.min("key").alias("key"))
-        pairs = (rows.join(small.select("key"), "key").select("key", "doc_id").join(sets, "doc_id")
-                 .select("key", "doc_id", "signature").repartition("key").sortWithinPartitions("key", "doc_id")
-                 .mapInArrow(_compare_nodes(floor), "a bigint, b bigint"))
-        large = nodes.where(F.col("n") > NODE_SIZE).select("key")
-        more = not large.isEmpty()
+        chosen = nodes.where(F.col("n") > NODE_SIZE).select("key", "n").union(small.select("key", "n"))
+        # most documents share no node: from here on only those that do are carried
+        shared = staged(rows.join(chosen, "key").join(sets, "doc_id"), "tree-members")
+        members = shared.where(F.col("n") <= NODE_SIZE).select("key", "doc_id", "signature")
+        pairs = members.repartition("key").sortWithinPartitions("key", "doc_id").mapInArrow(
+            _compare_nodes(floor), "a bigint, b bigint")
+        crowd = shared.where(F.col("n") > NODE_SIZE)
+        more = not crowd.isEmpty()
         if more:
-            crowd = staged(rows.join(large, "key").join(sets, "doc_id").select("tree", "key", "doc_id", "signature"),
-                           "tree-crowd")
             pivots = crowd.groupBy("key").agg(F.min(F.struct("doc_id", "signature")).alias("pivot"))
             same = F.aggregate(F.zip_with("signature", "pivot.signature", lambda x, y: (x == y).cast("int")),
                                F.lit(0), lambda total, x: total + x)
@@ -150,6 +152,7 @@ def _candidates(sets: DataFrame, floor: float) -> DataFrame:
         found = pairs if found is None else found.union(pairs)
         if not more:
             break
+        sets = crowd.select("doc_id", "signature").dropDuplicates(["doc_id"])
         rows = crowd.select("tree", "doc_id", _node_key(level + 1)[F.col("tree")].alias("key"))
     return found.distinct()
 
@@ -183,7 +186,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     margin = 3 * (percent / 100 * (1 - percent / 100) / SIGNATURE) ** 0.5
     candidates = staged(_candidates(sets.select("doc_id", "signature"), percent / 100 - margin), "candidates")
     ends = candidates.select("a", "b", F.explode(F.array("a", "b")).alias("doc_id"))
-    pairs = texts.join(ends, "doc_id").groupBy("a", "b").agg(
+    # a short link table travels to the texts; a long one meets them in a shuffled join
+    pairs = texts.join(broadcast_if_small(ends), "doc_id").groupBy("a", "b").agg(
         F.min(F.struct("doc_id", "text")).alias("one"), F.max(F.struct("doc_id", "text")).alias("other"))
     links = pairs.select("a", "b", F.col("one.text").alias("text_a"), F.col("other.text").alias("text_b")).mapInArrow(
         _confirm(percent), "a bigint, b bigint")

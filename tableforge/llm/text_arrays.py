@@ -59,7 +59,7 @@ class SpanHash:
     def __init__(self, seed: int):
         draw = np.random.default_rng(seed)
         self._values = draw.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-        self._base = int(draw.integers(1, 1 << 62)) * 8 + 5
+        self._base = int(draw.integers(1, 1 << 60)) * 8 + 5
         self._inverse = pow(self._base, -1, 1 << 64)
         self._up = self._down = np.ones(1, np.uint64)
 
