@@ -1,11 +1,11 @@
 """Batch upserts into persistent keyed tables: sales by id_trans, current stock by (article, store).
 
-Both merges are order-independent and idempotent, so batches may arrive with
-any boundaries, in any order, and may be applied again after a restart:
+Each batch is written once, as it came, and rows are merged when the table is read.  Both merges
+are order-independent and idempotent, so batches may have any boundaries, arrive in any order and
+be applied again after a restart:
 
-* sales: an incoming row fills the null cells of the stored row, values are
-  taken first-non-null in arrival order, ``first_seen`` keeps the earliest
-  arrival and ``last_seen`` the latest;
+* sales: values are taken first-non-null in arrival order over all copies of a line, ``first_seen``
+  is the earliest arrival and ``last_seen`` the latest;
 * stock: the latest (fec_snapshot, id_snapshot) of each (article, store) wins.
 """
 
@@ -19,46 +19,43 @@ from tableforge.plans.inventory import merge_latest_stock
 from tableforge.plans.silver import SALES_COLUMNS
 from tableforge.session import run_folder
 from tableforge.sources.retail import SALES, STOCK, read_table
-from tableforge.sources.versioned import VersionedTable, batches_by
+from tableforge.sources.versioned import BatchTable, batches_by
 
 SALES_VALUE_COLUMNS = [c for c in SALES_COLUMNS if c not in ("id_trans", "ts_ingesta")]
 
 
-def merge_sales_batch(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge raw sales lines into a table of (id_trans, values..., first_seen, last_seen)."""
-    incoming = batch.select("id_trans", *SALES_VALUE_COLUMNS, F.col("ts_ingesta").alias("_order"),
-                            F.col("ts_ingesta").alias("_last"))
-    if current is not None:
-        incoming = current.select("id_trans", *SALES_VALUE_COLUMNS, F.col("first_seen").alias("_order"),
-                                  F.col("last_seen").alias("_last")).unionByName(incoming)
-    merged = merge_copies(incoming, "id_trans", "_order", columns=SALES_VALUE_COLUMNS)
-    last = incoming.groupBy("id_trans").agg(F.max("_last").alias("last_seen"))
-    return (merged.join(last, "id_trans")
-            .select("id_trans", *SALES_VALUE_COLUMNS, F.col("_order").alias("first_seen"), "last_seen"))
+def merge_sales(lines: DataFrame) -> DataFrame:
+    """Raw sales lines reduced to (id_trans, values..., first_seen, last_seen), in one aggregation."""
+    merged = merge_copies(lines, "id_trans", "ts_ingesta", columns=SALES_VALUE_COLUMNS, last_col="last_seen")
+    return merged.select("id_trans", *SALES_VALUE_COLUMNS, F.col("ts_ingesta").alias("first_seen"), "last_seen")
+
+
+def sales_table(spark: SparkSession, path: str) -> BatchTable:
+    """The persistent sales table at ``path``, keyed by id_trans."""
+    return BatchTable(spark, path, merge_sales)
+
+
+def stock_table(spark: SparkSession, path: str) -> BatchTable:
+    """The persistent current-stock table at ``path``, keyed by article and store."""
+    return BatchTable(spark, path, lambda rows: merge_latest_stock(None, rows))
 
 
 def upsert_sales_by_key(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Merge sales in yearly arrival batches (one re-applied) into a persistent table; its final content."""
-    table = VersionedTable(spark, out_dir or run_folder(spark, "upsert_sales_by_key"))
-    sales = read_table(spark, folder, SALES).select(*SALES_COLUMNS)
-    batches = batches_by(sales, F.year("ts_ingesta"), spark)
-    for batch_id, batch in batches:
-        table.merge(batch_id, batch, merge_sales_batch)
-    if batches:
-        # a batch delivered again changes nothing
-        table.merge(batches[0][0] + "-again", batches[0][1], merge_sales_batch)
+    table = sales_table(spark, out_dir or run_folder(spark, "upsert_sales_by_key"))
+    batches = batches_by(read_table(spark, folder, SALES).select(*SALES_COLUMNS), F.year("ts_ingesta"), spark)
+    for _, batch in [*batches, *batches[:1]]:
+        table.add(batch)
     return table.current()
 
 
 def upsert_latest_stock(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Merge snapshot batches (yearly, newest first, one re-applied) into a current-stock table."""
-    table = VersionedTable(spark, out_dir or run_folder(spark, "upsert_latest_stock"))
-    stock = read_table(spark, folder, STOCK)
-    batches = batches_by(stock, F.year("fec_snapshot"), spark)
-    for batch_id, batch in reversed(batches):
-        table.merge(batch_id, batch, merge_latest_stock)
-    if batches:
-        table.merge(batches[-1][0] + "-again", batches[-1][1], merge_latest_stock)
+    table = stock_table(spark, out_dir or run_folder(spark, "upsert_latest_stock"))
+    batches = batches_by(read_table(spark, folder, STOCK), F.year("fec_snapshot"), spark)[::-1]
+    for _, batch in [*batches, *batches[:1]]:
+        # only the latest snapshots of a batch can ever win
+        table.add(merge_latest_stock(None, batch))
     return table.current()
 
 

@@ -10,7 +10,6 @@ from tableforge.operators.merge import keep_first_arrival, merge_copies
 from tableforge.plans import inventory, upserts
 from tableforge.plans.silver import SALES_COLUMNS
 from tableforge.sources.retail import read_table
-from tableforge.sources.versioned import VersionedTable
 from tableforge.streaming import jobs
 
 
@@ -40,24 +39,45 @@ def test_sales_stream_restart_neither_loses_nor_repeats(spark, scratch):
     src = f"{staged}/*"
     jobs.ingest_sales(spark, src, f"{scratch}/out", max_files=1)
     os.rename(f"{scratch}/stage/part2", f"{staged}/part2")
-    lines = jobs.ingest_sales(spark, src, f"{scratch}/out", max_files=1)
-    got = spark.read.parquet(lines).drop("batch")
+    got = jobs.ingest_sales(spark, src, f"{scratch}/out", max_files=1).current()
     assert got.count() == got.select("id_trans").distinct().count() == sales.select("id_trans").distinct().count()
     want = keep_first_arrival(sales, "id_trans", "ts_ingesta")
     assert got.join(want.select("id_trans", "ts_ingesta"), ["id_trans", "ts_ingesta"]).count() == got.count()
 
 
-def test_store_revenue_stream_counts_each_line_once(spark, scratch):
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    totals = VersionedTable(spark, jobs.stream_store_revenue(
-        spark, f"{folder}/trans_ventas.parquet", f"{scratch}/rev")).current()
-    sales = keep_first_arrival(read_table(spark, folder, "trans_ventas"), "id_trans", "ts_ingesta")
+def test_earlier_copy_in_a_later_file_wins(spark, scratch):
+    sales = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "trans_ventas").select(*SALES_COLUMNS)
+    one = sales.where("fec_trans BETWEEN '2023-01-01' AND '2024-12-30'").orderBy("id_trans").limit(1)
+    hour = F.expr("INTERVAL 1 HOUR")
+    os.makedirs(f"{scratch}/landing")
+    for name, copy in (("late", one.withColumns({"ts_ingesta": F.col("ts_ingesta") + hour, "qty_vendida": F.lit(9).cast("bigint")})),
+                       ("first", one)):
+        copy.coalesce(1).write.parquet(f"{scratch}/landing/{name}")
+        table = jobs.ingest_sales(spark, f"{scratch}/landing/*", f"{scratch}/out", max_files=1)
+    assert table.current().collect() == one.collect()
+    assert jobs.store_day_revenue(table.current()).first()["units"] == one.first()["qty_vendida"]
+
+
+def test_store_revenue_counts_each_line_once(spark, sf001):
+    sales = keep_first_arrival(read_table(spark, sf001, "trans_ventas"), "id_trans", "ts_ingesta")
     lines = sales.where(F.col("fec_trans").between("2023-01-01", "2024-12-30")).count()
-    assert totals.agg(F.sum("lines")).first()[0] == lines
-    # running the same stream again with its checkpoint adds nothing
-    again = VersionedTable(spark, jobs.stream_store_revenue(
-        spark, f"{folder}/trans_ventas.parquet", f"{scratch}/rev")).current()
-    assert again.agg(F.sum("lines")).first()[0] == lines
+    assert jobs.stream_store_daily_revenue(spark, sf001).agg(F.sum("lines")).first()[0] == lines
+
+
+def test_growing_batches_into_one_folder_lose_nothing(spark, sf001, scratch):
+    sales = read_table(spark, sf001, "trans_ventas")
+    want = upserts.merge_sales(sales.select(*SALES_COLUMNS))
+    for folder, rows in ((f"{scratch}/half", sales.where("id_trans % 2 = 0")), (f"{scratch}/all", sales)):
+        rows.write.parquet(f"{folder}/trans_ventas.parquet")
+        got = upserts.upsert_sales_by_key(spark, folder, f"{scratch}/table")
+    assert got.count() == want.count() and got.exceptAll(want).isEmpty()
+
+    stock = read_table(spark, sf001, "inv_stock_diario")
+    for folder, rows in ((f"{scratch}/half", stock.where("id_snapshot % 2 = 0")), (f"{scratch}/all", stock)):
+        rows.write.parquet(f"{folder}/inv_stock_diario.parquet")
+        got = upserts.upsert_latest_stock(spark, folder, f"{scratch}/stock")
+    want = inventory.latest_snapshot(stock).select(*got.columns)
+    assert got.count() == want.count() and got.exceptAll(want).isEmpty()
 
 
 def test_stock_alerts_stream(spark, scratch):
@@ -101,8 +121,8 @@ def test_landing_stream_restart_and_resent_files(spark, scratch):
     jobs.landing_returns(spark, f"{watched}/*", f"{scratch}/out", max_files=1)
     for i in order[1:]:
         os.rename(f"{scratch}/stage/f{i}", f"{watched}/f{i}")
-    path = jobs.landing_returns(spark, f"{watched}/*", f"{scratch}/out", max_files=1)
-    got = VersionedTable(spark, path).current().select(*landing_jobs.landing.RETURN_COLUMNS)
+    table = jobs.landing_returns(spark, f"{watched}/*", f"{scratch}/out", max_files=1)
+    got = table.current().select(*landing_jobs.landing.RETURN_COLUMNS)
     want = landing_jobs.landing.first_good_rows(landing_jobs.landing.validate_returns(
         landing_jobs.landing.parse_lines(lines)))
     assert got.count() == want.count() == got.select("id_devolucion").distinct().count()
