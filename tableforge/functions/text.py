@@ -18,23 +18,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-# Unicode blocks whose precomposed letters are mapped to their base letter: Latin-1 Supplement and
-# Latin Extended-A/B, Greek, Cyrillic, and Latin Extended Additional.
-DECOMPOSED_BLOCKS = ((0x00C0, 0x0250), (0x0370, 0x0400), (0x0400, 0x0500), (0x1E00, 0x1F00))
+# Code points whose precomposed letters are mapped to their base letter: the basic plane from the first one on.
+DECOMPOSED = range(0x00C0, 0x10000)
 
 
 @lru_cache(maxsize=1)
 def _decomposition_table() -> tuple[str, str]:
     """Precomposed letters whose canonical decomposition is one base letter followed by combining marks."""
     source, target = [], []
-    for start, end in DECOMPOSED_BLOCKS:
-        for code in range(start, end):
-            ch = chr(code)
-            decomposed = unicodedata.normalize("NFD", ch)
-            base, marks = decomposed[0], decomposed[1:]
-            if marks and not unicodedata.combining(base) and all(unicodedata.combining(m) for m in marks):
-                source.append(ch)
-                target.append(base)
+    for code in DECOMPOSED:
+        ch = chr(code)
+        decomposed = unicodedata.normalize("NFD", ch)
+        base, marks = decomposed[0], decomposed[1:]
+        if marks and not unicodedata.combining(base) and all(unicodedata.combining(m) for m in marks):
+            source.append(ch)
+            target.append(base)
     return "".join(source), "".join(target)
 
 
@@ -46,7 +44,8 @@ def strip_marks(col: Column) -> Column:
 
 def match_form(col: Column) -> Column:
     """Accent-, case- and spacing-insensitive form of a text value (null stays null)."""
-    folded = F.lower(strip_marks(col))
+    # case folding also joins sharp s with ss and both forms of sigma
+    folded = F.replace(F.translate(F.lower(strip_marks(col)), "\u03c2", "\u03c3"), F.lit("\u00df"), F.lit("ss"))
     trimmed = F.regexp_replace(folded, r"(?U)^\s+|\s+$", "")
     return F.regexp_replace(trimmed, r"(?U)\s+", " ")
 

@@ -1,8 +1,8 @@
 """Supplier jobs: scorecard over sales and returns, and grouping of name variants.
 
 Name clusters are connected components of the graph "supplier id — name
-match form".  Components are found by min-label propagation: each round is
-two aggregations and two joins, lineage is cut with ``checkpoint()`` so long
+match form".  Components are found by min-label propagation with pointer jumping, so
+even long chains take few rounds; lineage is cut with ``checkpoint()`` so long
 chains do not grow the plan, and the loop stops when no label changes (a
 one-row count is the only value returned to the driver per round).
 """
@@ -44,7 +44,7 @@ def supplier_scorecard(spark: SparkSession, folder: str) -> DataFrame:
         F.when(units > 0, returned_units / units).alias("return_rate"))
 
 
-def connected_components(edges: DataFrame, node: str, group: str, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, node: str, group: str) -> DataFrame:
     """(node, component): each node labelled with the smallest node sharing a group with it, transitively.
 
     ``edges`` holds (node, group) pairs; nodes without a group get their own label.
@@ -53,7 +53,8 @@ def connected_components(edges: DataFrame, node: str, group: str, max_rounds: in
     checkpoint_root(spark)
     links = edges.select(node, group).where(F.col(group).isNotNull()).distinct().checkpoint()
     labels = edges.select(node).distinct().select(node, F.col(node).alias("_label")).checkpoint()
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         group_label = links.join(labels, node).groupBy(group).agg(F.min("_label").alias("_glabel"))
         node_label = links.join(group_label, group).groupBy(node).agg(F.min("_glabel").alias("_new"))
         updated = (labels.join(node_label, node, "left")
@@ -61,9 +62,9 @@ def connected_components(edges: DataFrame, node: str, group: str, max_rounds: in
                            (F.col("_new") < F.col("_label")).alias("_changed"))
                    .checkpoint())
         changed = updated.where("_changed").count()
-        labels = updated.select(node, "_label")
-        if changed == 0:
-            break
+        # following each label to its own label halves the distance to the smallest node
+        own = updated.select(F.col(node).alias("_label"), F.col("_label").alias("_next"))
+        labels = updated.select(node, "_label").join(own, "_label").select(node, F.col("_next").alias("_label")).checkpoint()
     return labels.select(node, F.col("_label").alias("component"))
 
 

@@ -132,3 +132,9 @@ def test_top_articles(spark):
     exact = dict(zip(counts["art_id"], counts["count"]))
     assert all(abs(e - exact[a]) <= 0.01 * exact[a] for a, e in zip(top["art_id"], top["est_lines"]))
     assert set(counts[counts["count"] > 1.02 * c20]["art_id"]) <= set(top["art_id"])
+
+
+def test_long_chain_of_names_is_one_cluster(spark):
+    chain = spark.range(300).selectExpr("id", "explode(array(id, id + 1)) AS form")
+    from tableforge.plans.suppliers import connected_components
+    assert {r.component for r in connected_components(chain, "id", "form").collect()} == {0}
