@@ -20,6 +20,11 @@ import sys
 from tableforge.session import build_session
 
 
+def _print(report) -> None:
+    """Print every row of a report (one per table and format, so it is small)."""
+    report.show(max(1, report.count()), truncate=False)
+
+
 def _generate(args, spark) -> int:
     from tableforge.plans.generate import DEFAULT_VOLUMES, DatasetSpec, control_tables, generate_dataset
     from tableforge.sources.files import check_formats, export_tables
@@ -29,7 +34,7 @@ def _generate(args, spark) -> int:
         return 1
     volumes = {name: max(1, int(round(n * args.scale))) for name, n in DEFAULT_VOLUMES.items()}
     spec = DatasetSpec(seed=args.seed, volumes=volumes)
-    export_tables(spark, generate_dataset(spark, spec), args.out, formats).show(truncate=False)
+    _print(export_tables(spark, generate_dataset(spark, spec), args.out, formats))
     # count targets and manifest beside the Parquet tables, so the folder can be loaded and verified
     for name, df in control_tables(spark, spec).items():
         df.coalesce(1).write.mode("overwrite").parquet(f"{args.out.rstrip('/')}/parquet/{name}.parquet")
@@ -44,7 +49,7 @@ def _load(args, spark) -> int:
         props.update(user=args.user, password=args.password or "")
     dialect = database.DIALECTS["derby" if args.jdbc_url.startswith("jdbc:derby:") else "sqlserver"]
     report = load_exports(spark, args.data, database.Target(args.jdbc_url, props, dialect), csv_root=args.from_csv)
-    report.show(truncate=False)
+    _print(report)
     failed = report.where("status = 'failed'").count()
     return 1 if failed else 0
 
@@ -52,14 +57,14 @@ def _load(args, spark) -> int:
 def _reconcile(args, spark) -> int:
     from tableforge.plans.audits import reconcile_counts_tolerant
     report = reconcile_counts_tolerant(spark, args.data)
-    report.show(truncate=False)
+    _print(report)
     return 1 if report.where("status <> 'OK'").count() else 0
 
 
 def _verify(args, spark) -> int:
     from tableforge.plans.audits import verify_exported_counts
     report = verify_exported_counts(spark, args.data)
-    report.show(truncate=False)
+    _print(report)
     return 1 if report.where("status <> 'OK'").count() else 0
 
 

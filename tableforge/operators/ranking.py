@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableforge.operators.joins import broadcast_if_small
+from tableforge.session import checkpoint_root
 
 
 def value_ranks(df: DataFrame, column: str, ascending: bool = True, partitions: int | None = None,
@@ -24,7 +25,9 @@ def value_ranks(df: DataFrame, column: str, ascending: bool = True, partitions:
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("_n")).where(F.col(column).isNotNull())
     order = F.col(column).asc() if ascending else F.col(column).desc()
-    ranged = counts.repartitionByRange(n_parts, order).withColumn("_part", F.spark_partition_id())
+    checkpoint_root(spark)
+    # written once: a second evaluation would sample other bounds
+    ranged = counts.repartitionByRange(n_parts, order).withColumn("_part", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn(
         "_before_local",
         F.sum("_n").over(Window.partitionBy("_part").orderBy(order)

@@ -50,21 +50,16 @@ def approx_top_articles(spark: SparkSession, folder: str, top: int = 20) -> Data
 
 
 def column_cardinality(df: DataFrame, table_name: str, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """(table_name, column_name, rows, distinct_estimate) for every column.
+    """(table_name, column_name, rows, distinct_estimate) for every column, also of an empty table.
 
-    The table is unpivoted to (column, value as text) pairs inside each task
-    and aggregated with one sketch per column, so the aggregate stays narrow
-    however many columns the table has; text keeps distinct values distinct
-    (NaN becomes the one value 'NaN').
+    One pass with one sketch per column; text keeps distinct values distinct (NaN becomes the one value 'NaN').
     """
-    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-                                for c in df.columns]))
-    # every row yields one pair per column, so the group size is the table's row count
-    per_column = (df.select(pairs.alias("_p")).select("_p.column_name", "_p.value")
-                  .groupBy("column_name")
-                  .agg(F.count(F.lit(1)).cast("bigint").alias("rows"),
-                       F.approx_count_distinct("value", rsd).cast("double").alias("distinct_estimate")))
-    return per_column.select(F.lit(table_name).alias("table_name"), "column_name", "rows", "distinct_estimate")
+    sketches = [F.approx_count_distinct(F.col(c).cast("string"), rsd).cast("double").alias(c) for c in df.columns]
+    totals = df.agg(F.count(F.lit(1)).alias("_rows"), F.struct(*sketches).alias("_found"))
+    columns = F.explode(F.array(*(F.struct(F.lit(c).alias("column_name"), F.col("_found")[c].alias("distinct_estimate"))
+                                  for c in df.columns)))
+    return totals.select("_rows", columns.alias("_c")).select(
+        F.lit(table_name).alias("table_name"), "_c.column_name", F.col("_rows").alias("rows"), "_c.distinct_estimate")
 
 
 def approx_column_cardinality(spark: SparkSession, folder: str) -> DataFrame:

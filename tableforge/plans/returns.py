@@ -12,11 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tableforge.functions.draws import round_half_up
 from tableforge.operators.joins import broadcast_if_small, key_set
 from tableforge.plans.silver import (MERGED_SALES_SQL, SALES_COLUMNS, SILVER_SALES_CTE_SQL, article_facts,
                                      merged_sales, valid_sales)
-from tableforge.sources.retail import ARTICLES, RETURNS, SALES, read_spread, read_table
+from tableforge.sources.retail import ARTICLES, RETURNS, SALES, read_table
 
 
 def origin_sales(sales: DataFrame, returns: DataFrame) -> DataFrame:
@@ -28,7 +27,7 @@ def origin_sales(sales: DataFrame, returns: DataFrame) -> DataFrame:
 def return_integrity_issues(spark: SparkSession, folder: str) -> DataFrame:
     """Returns with an unknown origin sale, a date before the sale, or another article or store."""
     returns = read_table(spark, folder, RETURNS)
-    origins = origin_sales(read_spread(spark, folder, SALES), returns).select(
+    origins = origin_sales(read_table(spark, folder, SALES), returns).select(
         F.col("id_trans").alias("id_trans_origen"), F.col("fec_trans").alias("_sale_date"),
         F.col("art_id").alias("_sale_art"), F.col("id_tienda").alias("_sale_store"), F.lit(True).alias("_found"))
     joined = returns.join(origins, "id_trans_origen", "left")
@@ -51,7 +50,7 @@ def returns_exceeding_sold_qty(spark: SparkSession, folder: str) -> DataFrame:
     returns = read_table(spark, folder, RETURNS)
     per_sale = returns.groupBy(F.col("id_trans_origen").alias("id_trans")).agg(
         F.sum("qty_devuelta").cast("bigint").alias("qty_returned"), F.count(F.lit(1)).alias("returns"))
-    origins = origin_sales(read_spread(spark, folder, SALES), returns).select("id_trans", "qty_vendida")
+    origins = origin_sales(read_table(spark, folder, SALES), returns).select("id_trans", "qty_vendida")
     return (origins.join(per_sale, "id_trans")
             .where(F.col("qty_returned") > F.col("qty_vendida"))
             .select("id_trans", "qty_vendida", "qty_returned", "returns"))
@@ -60,11 +59,13 @@ def returns_exceeding_sold_qty(spark: SparkSession, folder: str) -> DataFrame:
 def refund_exceeds_sale_value(spark: SparkSession, folder: str) -> DataFrame:
     """Returns refunding more than the returned units were paid for (2-decimal cap, half up)."""
     returns = read_table(spark, folder, RETURNS)
-    origins = origin_sales(read_spread(spark, folder, SALES), returns).select(
+    origins = origin_sales(read_table(spark, folder, SALES), returns).select(
         F.col("id_trans").alias("id_trans_origen"), "precio_unitario_venta", "descuento_aplicado")
     joined = returns.join(origins, "id_trans_origen")
-    cap = round_half_up(F.col("qty_devuelta").cast("double") * F.col("precio_unitario_venta")
-                        * (F.lit(1.0) - F.col("descuento_aplicado").cast("double") / F.lit(100.0)), 2)
+    # money in decimals: doubles put some half cents on the wrong side
+    paid = (F.col("qty_devuelta").cast("decimal(10,0)") * F.col("precio_unitario_venta").cast("decimal(14,2)")
+            * ((F.lit(100) - F.col("descuento_aplicado")).cast("decimal(4,0)") * F.lit("0.01").cast("decimal(3,2)")))
+    cap = F.round(paid, 2).cast("double")
     return (joined.withColumn("max_refund", cap).where(F.col("vr_reembolso") > F.col("max_refund"))
             .select("id_devolucion", "id_trans_origen", "vr_reembolso", "max_refund",
                     (F.col("vr_reembolso") - F.col("max_refund")).alias("excess")))
@@ -144,8 +145,8 @@ WHERE p.qty_returned > m.qty_vendida"""
 
 REFUND_EXCEEDS_SALE_VALUE_SQL = f"""WITH {ORIGIN_CTE_SQL},
 j AS (SELECT r.id_devolucion, r.id_trans_origen, r.vr_reembolso,
-             floor(CAST(r.qty_devuelta AS DOUBLE) * m.precio_unitario_venta
-                   * (1.0 - CAST(m.descuento_aplicado AS DOUBLE) / 100.0) * 100.0 + 0.5) / 100.0 AS max_refund
+             CAST(round(CAST(r.qty_devuelta AS DECIMAL(10,0)) * CAST(m.precio_unitario_venta AS DECIMAL(14,2))
+                        * CAST((100 - m.descuento_aplicado) * 0.01 AS DECIMAL(4,2)), 2) AS DOUBLE) AS max_refund
       FROM post_devoluciones r JOIN merged m ON r.id_trans_origen = m.id_trans)
 SELECT id_devolucion, id_trans_origen, vr_reembolso, max_refund, vr_reembolso - max_refund AS excess
 FROM j WHERE vr_reembolso > max_refund"""

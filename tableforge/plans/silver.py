@@ -25,7 +25,7 @@ from tableforge.operators.joins import broadcast_if_small
 from tableforge.operators.merge import merge_copies
 from tableforge.session import checkpoint_root, run_folder
 from tableforge.sources.retail import (ARTICLES, DATE_LAST, DATE_START, MEMBERS, PAYMENT_TYPES, SALES,
-                                       SALES_CHANNELS, STORES, SUPPLIERS, read_spread, read_table)
+                                       SALES_CHANNELS, STORES, SUPPLIERS, read_table)
 
 SALES_COLUMNS = ("id_trans", "id_miembro", "id_tienda", "art_id", "fec_trans", "hra_trans", "qty_vendida",
                  "precio_unitario_venta", "descuento_aplicado", "tipo_pago", "canal_venta", "ts_ingesta")
@@ -105,8 +105,8 @@ def rejection_reasons(check_time: bool = False) -> F.Column:
         _reason(~F.col("fec_trans").between(F.lit(DATE_START).cast("date"), F.lit(DATE_LAST).cast("date"))
                 | F.col("fec_trans").isNull(), "date_out_of_window"),
         _reason(~F.col("qty_vendida").between(1, 99) | F.col("qty_vendida").isNull(), "bad_quantity"),
-        _reason(F.col("_known_article") & ((price <= 0) | price.isNull()
-                                           | (price > F.lit(MAX_PRICE_FACTOR) * F.col("_list_price"))), "bad_price"),
+        _reason((price <= 0) | price.isNull()
+                | (F.col("_known_article") & (price > F.lit(MAX_PRICE_FACTOR) * F.col("_list_price"))), "bad_price"),
         _reason(~F.col("_known_member"), "unknown_member"),
         _reason(~F.col("_known_store"), "unknown_store"),
         _reason(~F.col("_known_article"), "unknown_article"),
@@ -147,19 +147,19 @@ def silver_sales_from(sales: DataFrame, members: DataFrame, stores: DataFrame, a
 
 def valid_sales(spark: SparkSession, folder: str, with_category: bool = False) -> DataFrame:
     """Valid sales lines of a dataset folder; ``with_category`` adds the article's id_categ_n1 and id_proveedor."""
-    return silver_sales_from(read_spread(spark, folder, SALES), read_table(spark, folder, MEMBERS),
+    return silver_sales_from(read_table(spark, folder, SALES), read_table(spark, folder, MEMBERS),
                              read_table(spark, folder, STORES), read_table(spark, folder, ARTICLES),
                              with_category=with_category)
 
 
 def merged_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Merged sales lines of a dataset folder, valid or not."""
-    return merged_sales(read_spread(spark, folder, SALES))
+    return merged_sales(read_table(spark, folder, SALES))
 
 
 def write_silver_sales(spark: SparkSession, folder: str, out_dir: str) -> dict[str, str]:
     """Write the cleaned table and the quarantine of rejected id_trans; re-running replaces both."""
-    classified = classified_sales(read_spread(spark, folder, SALES), read_table(spark, folder, MEMBERS),
+    classified = classified_sales(read_table(spark, folder, SALES), read_table(spark, folder, MEMBERS),
                                   read_table(spark, folder, STORES), read_table(spark, folder, ARTICLES))
     checkpoint_root(spark)
     classified = classified.checkpoint(eager=True)
@@ -189,7 +189,7 @@ def silver_articles(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedupe_sales_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """One row per id_trans with copies merged (earliest arrival, first non-null values) and n_copies."""
-    return merged_sales(read_spread(spark, folder, SALES))
+    return merged_sales(read_table(spark, folder, SALES))
 
 
 def quarantine_invalid_sales(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -198,7 +198,7 @@ def quarantine_invalid_sales(spark: SparkSession, folder: str, out_dir: str | No
     Lines without a reason are written to a valid table and failing lines with
     their reasons to a quarantine table; together they hold every input row.
     """
-    checked = with_reference_checks(read_spread(spark, folder, SALES), read_table(spark, folder, MEMBERS),
+    checked = with_reference_checks(read_table(spark, folder, SALES), read_table(spark, folder, MEMBERS),
                                     read_table(spark, folder, STORES), read_table(spark, folder, ARTICLES))
     checkpoint_root(spark)
     flagged = checked.withColumn("reasons", rejection_reasons(check_time=True)).checkpoint()
@@ -302,8 +302,8 @@ c AS (SELECT t.id_trans, t.ts_ingesta, list_sort(list_filter([
         CASE WHEN t.fec_trans IS NULL OR NOT (t.fec_trans BETWEEN DATE '{DATE_START}' AND DATE '{DATE_LAST}')
              THEN 'date_out_of_window' END,
         CASE WHEN t.qty_vendida IS NULL OR NOT (t.qty_vendida BETWEEN 1 AND 99) THEN 'bad_quantity' END,
-        CASE WHEN a.art_id IS NOT NULL AND (t.precio_unitario_venta IS NULL OR t.precio_unitario_venta <= 0
-                  OR t.precio_unitario_venta > {MAX_PRICE_FACTOR} * a.list_price) THEN 'bad_price' END,
+        CASE WHEN t.precio_unitario_venta IS NULL OR t.precio_unitario_venta <= 0
+                  OR t.precio_unitario_venta > {MAX_PRICE_FACTOR} * a.list_price THEN 'bad_price' END,
         CASE WHEN t.hra_trans IS NOT NULL AND NOT regexp_full_match(t.hra_trans, '([01][0-9]|2[0-3]):[0-5][0-9]')
              THEN 'bad_time' END,
         CASE WHEN t.id_miembro NOT IN (SELECT id_miembro FROM crm_miembros WHERE id_miembro IS NOT NULL)

@@ -16,6 +16,7 @@ the SQL Server dialect; ``DIALECTS`` maps them to a target's own type names.
 
 from __future__ import annotations
 
+import logging
 import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -26,6 +27,9 @@ from pyspark.sql import functions as F
 from tableforge.operators.profile import normalise_missing, sql_schema
 
 
+LOG = logging.getLogger(__name__)
+
+
 @dataclass(frozen=True)
 class Dialect:
     """How derived type names and identifiers are written for one database."""
@@ -132,14 +136,15 @@ def load_manifest(spark: SparkSession, manifest: list[tuple[str, int, int]],
     audit = []
     for table, batch_size, order in sorted(manifest, key=lambda e: e[2]):
         started = time.perf_counter()
-        df = source(table)
-        if df is None:
-            audit.append((table, "skipped", None, None, time.perf_counter() - started, order))
-            continue
         try:
+            df = source(table)
+            if df is None:
+                audit.append((table, "skipped", None, None, time.perf_counter() - started, order))
+                continue
             loaded = load_table(spark, df, table, target, batch_size)
             status = "loaded"
         except Exception:  # a failed table is recorded and the next entry runs
+            LOG.exception("loading %s failed", table)
             loaded, status = None, "failed"
         elapsed = time.perf_counter() - started
         try:

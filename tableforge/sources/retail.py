@@ -121,33 +121,11 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-# Tables that grow with the data; a scan of them is spread over all cores when it splits badly.
-LARGE_TABLES = (SALES, STOCK)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when its scan yields fewer partitions than cores.
-
-    A large table stored as one unsplittable file (a single Parquet row group)
-    would otherwise be scanned, and pre-aggregated, by one task.  A table that
-    already splits into enough partitions is returned unchanged, so no shuffle
-    is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table of a dataset folder (``<folder>/<name>.parquet``)."""
     return spark.read.parquet(table_path(folder, name))
 
 
-def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table for heavy per-row work: large tables are spread over the cores if their scan splits badly."""
-    df = read_table(spark, folder, name)
-    return spread(df) if name in LARGE_TABLES else df
-
-
 def try_read_table(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
     """Read a table, or None when the dataset folder has no table of that name."""
     try:
