@@ -100,35 +100,51 @@ def multikey_order(keys: np.ndarray, rows: np.ndarray | None = None, depth: int
                            multikey_order(keys, rows[column > pivot], depth)])
 
 
-def _passage_digests(left: bytes, right: bytes, passages: int, length: int) -> np.ndarray:
-    """128-bit digests of the passages of one stretch, as pairs of 64-bit integers."""
-    data = np.frombuffer(left + right, np.uint8)
-    starts = np.arange(passages)
-    return np.stack([hasher.spans(hasher.prefix(data), starts, starts + length) for hasher in (_FIRST, _SECOND)], axis=1)
-
-
-def _repeated(digests: np.ndarray) -> np.ndarray:
-    """Mark the digests that occur more than once."""
-    order = np.lexsort(digests.T)
-    ordered = digests[order]
-    same = (ordered[1:] == ordered[:-1]).all(axis=1)
-    out = np.zeros(len(digests), dtype=bool)
+def _repeated(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Mark the 128-bit digests that occur more than once."""
+    order = np.argsort(low)
+    same = low[order[1:]] == low[order[:-1]]
+    out = np.zeros(len(low), dtype=bool)
+    out[order[1:]] |= same
+    out[order[:-1]] |= same
+    again = np.flatnonzero(out)
+    order = again[np.lexsort((high[again], low[again]))]
+    same = (low[order[1:]] == low[order[:-1]]) & (high[order[1:]] == high[order[:-1]])
+    out[:] = False
     out[order[1:]] |= same
     out[order[:-1]] |= same
     return out
 
 
-def _groups(right: list[bytes]) -> Iterator[np.ndarray]:
-    """Sort the suffixes of a bucket and yield the members of each anchor string, in order."""
+def _blocks(right: list[bytes], size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sort the suffixes of a bucket and yield (members, whether each one's group may go on elsewhere).
+
+    A block holds whole groups of one anchor string; a group over ``size`` is split.  The first and last
+    group of the bucket may go on in its neighbours.
+    """
     tokens = np.frombuffer(b"".join(suffix[:ANCHOR_BYTES] for suffix in right), ">u8").reshape(len(right), -1)
     order = multikey_order(tokens)
     ordered = tokens[order]
     cuts = np.flatnonzero((ordered[1:] != ordered[:-1]).any(axis=1)) + 1
-    yield from np.split(order, cuts)
+    bounds = [0, *cuts.tolist(), len(order)]
+    goes_on = np.zeros(len(order), dtype=bool)
+    goes_on[:bounds[1]] = goes_on[bounds[-2]:] = True
+    first = 0
+    for begin, end in zip(bounds[:-1], bounds[1:]):
+        if end - first > size and begin > first:
+            yield order[first:begin], goes_on[first:begin]
+            first = begin
+        if end - begin > size:
+            goes_on[begin:end] = True
+            for first in range(begin, end, size):
+                yield order[first:min(end, first + size)], goes_on[first:min(end, first + size)]
+            first = end
+    if first < len(order):
+        yield order[first:], goes_on[first:]
 
 
 def _compare_bucket(length: int, block: int = 2000):
-    """Compare the suffixes of one bucket.
+    """Compare the passages of the suffixes in one bucket by digest.
 
     Rows with null digests are runs of passages found repeated here; the others are single passages
     of groups that may go on in another bucket or block, one row for each distinct one.
@@ -140,24 +156,26 @@ def _compare_bucket(length: int, block: int = 2000):
         keys, starts = table.column("row").to_numpy(), table.column("start").to_numpy()
         sizes = table.column("passages").to_numpy().astype(np.int64)
         left, right = table.column("left").to_pylist(), table.column("right").to_pylist()
-        groups = list(_groups(right))
-        for number, group in enumerate(groups):
-            goes_on = number in (0, len(groups) - 1) or len(group) > block
-            if len(group) == 1 and not goes_on:
-                continue
-            for first in range(0, len(group), block):
-                part = group[first:first + block]
-                digests = np.concatenate([_passage_digests(left[m], right[m], sizes[m], length) for m in part])
-                owner = np.repeat(part, sizes[part])
-                place = starts[owner] + np.concatenate([np.arange(sizes[m]) for m in part])
-                hit = np.flatnonzero(_repeated(digests))
-                if len(hit):
-                    gap = (np.diff(hit) > 1) | (np.diff(owner[hit]) != 0)
-                    begins, ends = hit[np.append(True, gap)], hit[np.append(gap, True)]
-                    yield _passages(keys[owner[begins]], place[begins], ends - begins + 1, None)
-                if goes_on:
-                    one = np.unique(digests, axis=0, return_index=True)[1]
-                    yield _passages(keys[owner[one]], place[one], np.ones(len(one)), digests[one])
+        for part, goes_on in _blocks(right, block):
+            texts = [left[m] + right[m] for m in part]
+            data = np.frombuffer(b"".join(texts), np.uint8)
+            begins = np.cumsum([0, *map(len, texts)])[:-1]
+            count = sizes[part]
+            place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+            at = np.repeat(begins, count) + place
+            low, high = (hasher.spans(hasher.prefix(data), at, at + length) for hasher in (_FIRST, _SECOND))
+            owner = np.repeat(part, count)
+            place += starts[owner]
+            hit = np.flatnonzero(_repeated(low, high))
+            if len(hit):
+                gap = (np.diff(hit) > 1) | (np.diff(owner[hit]) != 0)
+                first, last = hit[np.append(True, gap)], hit[np.append(gap, True)]
+                yield _passages(keys[owner[first]], place[first], last - first + 1, None)
+            more = np.flatnonzero(np.repeat(goes_on, count))
+            if len(more):
+                digests = np.stack([low[more], high[more]], axis=1)
+                one = np.unique(digests, axis=0, return_index=True)[1]
+                yield _passages(keys[owner[more[one]]], place[more[one]], np.ones(len(one)), digests[one])
     return compare
 
 
@@ -177,8 +195,8 @@ def _suffixes(length: int):
             for row, text, own in zip(batch.column("row").to_pylist(), batch.column("text"), batch.column("own").to_pylist()):
                 data = text.as_buffer().to_pybytes()
                 for stretch in own:
-                    start, passages = stretch["start"], stretch["passages"]
-                    anchor = start + stretch["lead"]
+                    start, passages = stretch >> 20, stretch >> 10 & 1023
+                    anchor = start + (stretch & 1023)
                     values = row, start, passages, data[start:anchor], data[anchor:start + passages - 1 + length]
                     for column, value in zip(out, values):
                         column.append(value)
@@ -203,7 +221,8 @@ def repeated_passages(texts: DataFrame, length: int = PASSAGE_BYTES, bucket: int
     wholes = seen.join(broadcast_if_small(kinds.where("n > 1").select(*same)), same).select("row", "start", "passages")
 
     several = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("anchor")
-    own = F.struct(F.col("first.start").alias("start"), "passages", "lead")
+    # start, passages and lead in one number: a list of them may travel to all texts
+    own = F.col("first.start").cast("bigint") * (1 << 20) + F.col("passages") * 1024 + F.col("lead")
     lists = staged(kinds.join(several, "anchor").groupBy(F.col("first.row").alias("row")).agg(F.collect_list(own).alias("own")),
                    "edges-by-text")
     once = texts.select("row", "text").join(broadcast_if_small(lists), "row")

@@ -45,9 +45,9 @@ def repeats(items: DataFrame) -> DataFrame:
 
 
 def spans_by_row(spans: DataFrame) -> DataFrame:
-    """(row, spans): the spans of each text in one list, which its length bounds."""
-    return spans.groupBy("row").agg(F.collect_set(F.struct(
-        F.col("start").cast("int").alias("start"), F.col("length").cast("int").alias("length"))).alias("spans"))
+    """(row, spans): the distinct spans of each text in one list, each as start * 2^32 + length."""
+    packed = F.col("start").cast("bigint") * (1 << 32) + F.col("length")
+    return spans.groupBy("row").agg(F.collect_set(packed).alias("spans"))
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -59,8 +59,8 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
             kept.append(None)
             continue
         data = text.as_buffer().to_pybytes()
-        starts, ends = merge_spans(own.values.field("start").to_numpy().astype(np.int64),
-                                   own.values.field("length").to_numpy().astype(np.int64))
+        packed = own.values.to_numpy()
+        starts, ends = merge_spans(packed >> 32, packed & 0xFFFFFFFF)
         removed.append(int((ends - starts).sum()))
         runs.append(len(starts))
         kept.append(b"".join(data[a:b] for a, b in zip([0, *ends.tolist()], [*starts.tolist(), len(data)])))
@@ -73,8 +73,7 @@ def without_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
 
     ``spans`` holds row, start and length; they may overlap.  Only texts that lose something leave the JVM.
     """
-    lists = staged(spans_by_row(spans), "spans")
-    joined = texts.join(broadcast_if_small(lists), "row", "left")
+    joined = texts.join(spans_by_row(spans), "row", "left")
     cutter = F.arrow_udf(_cut, "struct<n_removed:bigint,n_spans:bigint,kept:binary>")
     cut = joined.withColumn("_cut", cutter(F.when(F.col("spans").isNotNull(), F.col("text")), "spans"))
     return cut.withColumns({"n_bytes": F.octet_length("text").cast("bigint"), "n_removed": F.col("_cut.n_removed"),
