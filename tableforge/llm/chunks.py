@@ -50,8 +50,9 @@ def chunk_ends(data: np.ndarray, reach: int = REACH) -> np.ndarray:
     middle = hashes[reach:-reach]
     cuts = np.flatnonzero(middle == least) + reach + 1
     # equal minima closer than the reach, as in a run of one character, make no boundary
-    near = np.diff(cuts) <= reach
-    cuts = cuts[~(np.append(False, near) | np.append(near, False))]
+    if len(cuts) > 1:
+        near = np.diff(cuts) <= reach
+        cuts = cuts[~(np.append(False, near) | np.append(near, False))]
     return np.append(cuts[cuts < len(data)], len(data))
 
 

@@ -15,9 +15,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableforge.llm.samples import sample_texts
 from tableforge.llm.text_arrays import text_blocks
 from tableforge.sources.retail import read_table
 
@@ -113,14 +114,14 @@ def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, rows: in
 
     The sample is the same for the same rows.  Null texts and languages teach nothing.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    sample = (labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
-              .orderBy("place", "lang").limit(rows).select("text", "lang"))
-    found = sample.mapInArrow(_histograms, "lang string, buckets array<int>, counts array<int>").toArrow().to_pydict()
-    languages = sorted(set(found["lang"]))
-    return fit([(np.array(b), np.array(c), languages.index(lang))
-                for b, c, lang in zip(found["buckets"], found["counts"], found["lang"])], languages)
+    sample = sample_texts(labelled, rows, "lang", per_language)
+    found = sample.mapInArrow(_histograms, "lang string, buckets array<int>, counts array<int>").toArrow().combine_chunks()
+    names = found.column("lang").to_pylist()
+    languages = sorted(set(names))
+    lists = (found.column(column).combine_chunks() for column in ("buckets", "counts"))
+    buckets, counts = (np.split(own.flatten().to_numpy(), own.offsets.to_numpy()[1:-1] - own.offsets[0].as_py()) if names else []
+                       for own in lists)
+    return fit([(b, c, languages.index(name)) for b, c, name in zip(buckets, counts, names)], languages)
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:

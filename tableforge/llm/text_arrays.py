@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
@@ -27,10 +27,14 @@ def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[in
     """
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = column.cast(pa.large_string()).fill_null("")
+    if column.null_count:
+        column = column.fill_null("")
+    wide = pa.types.is_large_string(column.type)
     _, offsets, data = column.buffers()
     rows = len(column)
-    starts = np.frombuffer(offsets, np.int64, rows + 1, column.offset * 8) if rows else np.zeros(1, np.int64)
+    # views of the column's own memory: nothing is copied but the offsets
+    starts = (np.frombuffer(offsets, np.int64 if wide else np.int32, rows + 1, column.offset * (8 if wide else 4)).astype(np.int64)
+              if rows else np.zeros(1, np.int64))
     values = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     first = 0
     while first < rows:

@@ -32,7 +32,7 @@ from tableforge.sources.retail import read_table
 MODEL_FILE = "piece_bpe_32k.model"
 GIANT_CHARS = 1 << 20
 MARK = "▁"
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 100_000
 
 # a single space between other characters starts a word; in longer runs the spaces may form pieces
 _WORD_START = re.compile(r"(?<=[^ ]) (?=[^ ])")

@@ -57,6 +57,7 @@ def test_chunks_resist_insertions_and_first_copy_stays(documents):
                    for ends in [chunk_ends(np.frombuffer(data, np.uint8)).tolist()])
     assert len(set(cuts) & set(moved)) >= 0.85 * len(cuts)
     rows = [(1, text), (2, other), (3, prose(draw, 300)), (4, None), (5, ""), (6, "tiny"), (7, "tiny"), (8, "z" * 5000)]
+    rows += [(20 + n, prose(draw, 40)[:n]) for n in range(60, 100)]
     got = {r.doc_id: r for r in remove_repeated_chunks(documents(rows)).collect()}
     assert got[1].n_removed == 0 and got[1].n_shared > 0.8 * len(text)
     assert got[2].n_removed == got[1].n_shared and got[2].n_bytes - got[2].n_removed == len(got[2].kept)
