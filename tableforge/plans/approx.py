@@ -9,6 +9,8 @@ domain is a bounded dimension and the partial counts combine map-side.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -54,7 +56,9 @@ def column_cardinality(df: DataFrame, table_name: str, rsd: float = DISTINCT_RSD
 
     One pass with one sketch per column; text keeps distinct values distinct (NaN becomes the one value 'NaN').
     """
-    sketches = [F.approx_count_distinct(F.col(c).cast("string"), rsd).cast("double").alias(c) for c in df.columns]
+    bits = min(21, math.ceil(2 * math.log2(1.04 / rsd)))
+    sketches = [F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c).cast("string"), bits)), F.lit(0))
+                .cast("double").alias(c) for c in df.columns]
     totals = df.agg(F.count(F.lit(1)).alias("_rows"), F.struct(*sketches).alias("_found"))
     columns = F.explode(F.array(*(F.struct(F.lit(c).alias("column_name"), F.col("_found")[c].alias("distinct_estimate"))
                                   for c in df.columns)))
