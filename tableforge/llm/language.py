@@ -124,6 +124,13 @@ def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, rows: in
     return fit([(b, c, languages.index(name)) for b, c, name in zip(buckets, counts, names)], languages)
 
 
+def mean_scores(found: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """Mean score of a text's subwords; a long text is counted by bucket first, so it needs no row per subword."""
+    if len(found) > len(scores):
+        return np.bincount(found, minlength=len(scores)) @ scores / len(found)
+    return scores[found].mean(axis=0)
+
+
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` (any columns, with text) plus lang_pred, score (0 to 1) and rejected.
 
@@ -137,7 +144,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         means = []
         for _, _, data, offsets in text_blocks(texts):
             for first, end in zip(offsets[:-1], offsets[1:]):
-                means.append(known.scores[subwords(data[first:end])].mean(axis=0))
+                means.append(mean_scores(subwords(data[first:end]), known.scores))
         likely = known.probabilities(np.array(means).reshape(-1, len(known.languages)))
         best = likely.argmax(axis=1)
         return pa.StructArray.from_arrays([pa.array(np.array(known.languages, object)[best], pa.string()),

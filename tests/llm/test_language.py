@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from tableforge.llm import language
 from tableforge.llm.language import document_languages, learn_and_identify
 from tableforge.sources.retail import read_table
 
@@ -26,3 +28,9 @@ def test_odd_rows(documents):
     assert all(got[i].lang_pred == "en" for i in (None, 53, 54))
     assert learn_and_identify(documents([(1, "no label to learn from")])).first().lang_pred == "und"
     assert learn_and_identify(documents([])).collect() == []
+
+
+def test_long_texts_score_like_short_ones():
+    draw = np.random.default_rng(1)
+    scores, found = draw.normal(size=(64, 3)), draw.integers(0, 64, 1000)
+    assert np.allclose(language.mean_scores(found, scores), scores[found].mean(axis=0))
