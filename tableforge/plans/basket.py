@@ -14,12 +14,13 @@ articles of a visit, so three things keep the work bounded:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableforge.operators.joins import broadcast_if_small
 from tableforge.plans.silver import SILVER_SALES_CTE_SQL, valid_sales
 from tableforge.session import checkpoint_root
+from tableforge.sources.retail import UNKNOWN_LABEL
 
 VISIT = ("id_miembro", "id_tienda", "fec_trans")
 
@@ -75,3 +76,33 @@ p AS (SELECT a.art_id AS art_a, b.art_id AS art_b, count(*) AS visits
 SELECT art_a, art_b, visits,
        visits / (SELECT count(*) FROM (SELECT DISTINCT id_miembro, id_tienda, fec_trans FROM silver)) AS support
 FROM p"""
+
+
+def basket_size_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines and value per visit by sales channel and month.
+
+    Lines without a channel take that of the visit's other lines if there is exactly one.  Lines are summed
+    per visit and channel first, so a window holds one row per channel of a visit.
+    """
+    parts = valid_sales(spark, folder).groupBy(*VISIT, "canal_venta").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("line_value").alias("value"))
+    visit = Window.partitionBy(*VISIT)
+    only = F.when(F.count("canal_venta").over(visit) == 1, F.max("canal_venta").over(visit))
+    named = parts.withColumn("channel", F.coalesce("canal_venta", only, F.lit(UNKNOWN_LABEL)))
+    # a row whose channel came from the visit's other lines adds no visit
+    counted = F.col("canal_venta").isNotNull() | (F.col("channel") == UNKNOWN_LABEL)
+    return (named.groupBy(F.trunc("fec_trans", "month").alias("month"), "channel")
+            .agg(F.count_if(counted).alias("visits"), F.sum("lines").alias("lines"), F.sum("value").alias("value"))
+            .withColumns({"lines_per_visit": F.col("lines") / F.col("visits"),
+                          "value_per_visit": F.col("value") / F.col("visits")}))
+
+
+BASKET_SIZE_BY_CHANNEL_SQL = f"""WITH {SILVER_SALES_CTE_SQL},
+k AS (SELECT id_miembro, id_tienda, fec_trans, count(DISTINCT canal_venta) AS n, min(canal_venta) AS c
+      FROM silver GROUP BY 1, 2, 3),
+l AS (SELECT s.*, coalesce(canal_venta, CASE WHEN n = 1 THEN c END, '{UNKNOWN_LABEL}') AS channel
+      FROM silver s JOIN k USING (id_miembro, id_tienda, fec_trans)),
+g AS (SELECT date_trunc('month', fec_trans)::DATE AS month, channel,
+             count(DISTINCT (id_miembro, id_tienda, fec_trans)) AS visits, count(*) AS lines, sum(line_value) AS value
+      FROM l GROUP BY 1, 2)
+SELECT *, lines / visits AS lines_per_visit, value / visits AS value_per_visit FROM g"""

@@ -17,18 +17,17 @@ from tableforge.sources.retail import STOCK, read_table
 STOCK_FIGURES = ("stock_fisico", "stock_transito", "stock_reservado", "stock_minimo_config", "stock_maximo_config")
 
 
-def resolve_recounts(stock: DataFrame) -> DataFrame:
-    """One snapshot per (art_id, id_tienda, fec_snapshot): the one with the greatest id_snapshot."""
-    others = [c for c in stock.columns if c not in ("art_id", "id_tienda", "fec_snapshot")]
-    row = F.struct(*[F.col(c) for c in others])
-    return (stock.groupBy("art_id", "id_tienda", "fec_snapshot")
-            .agg(F.max_by(row, F.col("id_snapshot")).alias("_row"))
-            .select("art_id", "id_tienda", "fec_snapshot", *[F.col("_row")[c].alias(c) for c in others]))
+def resolve_recounts(stock: DataFrame, figure: str) -> DataFrame:
+    """``figure`` of one snapshot per (art_id, id_tienda, fec_snapshot): the one with the greatest id_snapshot."""
+    return stock.groupBy("art_id", "id_tienda", "fec_snapshot").agg(F.max_by(figure, "id_snapshot").alias(figure))
+
 
+def latest_snapshot(stock: DataFrame, *columns: str) -> DataFrame:
+    """One snapshot per (art_id, id_tienda): latest fec_snapshot, then greatest id_snapshot.
 
-def latest_snapshot(stock: DataFrame) -> DataFrame:
-    """One snapshot per (art_id, id_tienda): latest fec_snapshot, then greatest id_snapshot."""
-    others = [c for c in stock.columns if c not in ("art_id", "id_tienda")]
+    Only ``columns`` are read and kept; all, if none are named.
+    """
+    others = columns or [c for c in stock.columns if c not in ("art_id", "id_tienda")]
     row = F.struct(*[F.col(c) for c in others])
     order = F.struct(F.col("fec_snapshot"), F.col("id_snapshot"))
     return (stock.groupBy("art_id", "id_tienda").agg(F.max_by(row, order).alias("_row"))
@@ -37,7 +36,7 @@ def latest_snapshot(stock: DataFrame) -> DataFrame:
 
 def stockout_rate_by_store(spark: SparkSession, folder: str) -> DataFrame:
     """Share of resolved snapshots with nothing on hand, per store and month."""
-    snaps = resolve_recounts(read_table(spark, folder, STOCK))
+    snaps = resolve_recounts(read_table(spark, folder, STOCK), "stock_fisico")
     out = F.col("stock_fisico") == 0
     return (snaps.withColumn("month", F.trunc("fec_snapshot", "month"))
             .groupBy("id_tienda", "month")
@@ -49,7 +48,7 @@ def stockout_rate_by_store(spark: SparkSession, folder: str) -> DataFrame:
 
 def stockout_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Each maximal run of consecutive stock-out snapshots per (article, store)."""
-    snaps = resolve_recounts(read_table(spark, folder, STOCK)).select(
+    snaps = resolve_recounts(read_table(spark, folder, STOCK), "stock_fisico").select(
         "art_id", "id_tienda", "fec_snapshot", (F.col("stock_fisico") == 0).alias("_out"))
     w = Window.partitionBy("art_id", "id_tienda").orderBy("fec_snapshot")
     # gaps and islands: a run starts where the previous snapshot was not a stock-out
@@ -65,7 +64,7 @@ def stockout_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 def replenishment_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Latest snapshot per (article, store) whose stock position is under its minimum, with the order size."""
-    latest = latest_snapshot(read_table(spark, folder, STOCK))
+    latest = latest_snapshot(read_table(spark, folder, STOCK), "fec_snapshot", *STOCK_FIGURES)
     position = F.col("stock_fisico") + F.col("stock_transito") - F.col("stock_reservado")
     return (latest.withColumn("position", position.cast("bigint"))
             .where(F.col("position") < F.col("stock_minimo_config"))
@@ -75,7 +74,8 @@ def replenishment_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 def inventory_turnover(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly units sold against average stock on hand, per (article, store)."""
-    snaps = resolve_recounts(read_table(spark, folder, STOCK)).withColumn("month", F.trunc("fec_snapshot", "month"))
+    snaps = resolve_recounts(read_table(spark, folder, STOCK), "stock_fisico").withColumn(
+        "month", F.trunc("fec_snapshot", "month"))
     on_hand = snaps.groupBy("art_id", "id_tienda", "month").agg(
         F.count(F.lit(1)).alias("snapshots"), F.avg("stock_fisico").alias("avg_on_hand"))
     sold = (valid_sales(spark, folder).withColumn("month", F.trunc("fec_trans", "month"))
