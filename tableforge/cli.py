@@ -84,7 +84,7 @@ def main(argv: list[str] | None = None) -> int:
     load.add_argument("--jdbc-driver", default=None)
     load.add_argument("--user", default=None)
     load.add_argument("--password", default=None)
-    load.add_argument("--from-csv", default=None, help="load the CSV exports under this folder, types inferred")
+    load.add_argument("--from-csv", default=None, help="load the CSV files the manifest names, relative to this folder")
     for name in ("reconcile", "verify"):
         p = sub.add_parser(name)
         p.add_argument("--data", required=True)

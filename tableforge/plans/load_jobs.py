@@ -29,11 +29,11 @@ def load_exports(spark: SparkSession, folder: str, target: database.Target, csv_
     """Load every manifest entry's table into ``target``; the audited, reconciled report.
 
     Tables come from the Parquet tables of ``folder``, or, with ``csv_root``,
-    from the CSV exports under it, typed by inference over all their values.
+    from the CSV files the manifest names, relative to that folder.
     """
-    entries = [(r["table_name"], int(r["batch_size"]), int(r["load_order"]))
-               for r in read_table(spark, folder, MANIFEST).collect()]  # a small control table
-    source = (files.csv_table_source(spark, csv_root) if csv_root
+    manifest = read_table(spark, folder, MANIFEST).collect()  # a small control table
+    entries = [(r["table_name"], int(r["batch_size"]), int(r["load_order"])) for r in manifest]
+    source = (files.csv_table_source(spark, csv_root, {r["table_name"]: r["file_path"] for r in manifest}) if csv_root
               else (lambda name: try_read_table(spark, folder, name)))
     report = database.load_manifest(spark, entries, source, target)
     expected = read_table(spark, folder, COUNT_TARGETS).select("table_name", "base_rows")

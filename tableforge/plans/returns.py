@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tableforge.operators.joins import broadcast_if_small, key_set
 from tableforge.plans.silver import (MERGED_SALES_SQL, SALES_COLUMNS, SILVER_SALES_CTE_SQL, article_facts,
                                      merged_sales, valid_sales)
+from tableforge.session import run_folder
 from tableforge.sources.retail import ARTICLES, RETURNS, SALES, read_table
 
 
@@ -113,13 +114,18 @@ def return_reasons_by_category(spark: SparkSession, folder: str) -> DataFrame:
     return per.withColumn("share", F.col("returns") / F.sum("returns").over(Window.partitionBy("id_categ_n1")))
 
 
-def sales_return_status(spark: SparkSession, folder: str) -> DataFrame:
-    """For every valid line with returns: count, units, refunds, latest status, fully returned flag."""
-    silver = valid_sales(spark, folder).select("id_trans", "qty_vendida")
-    per_line = returns_by_line(spark, folder)
-    return silver.join(per_line, "id_trans").select(
-        "id_trans", "returns", "qty_returned", "refund_total", "latest_status",
-        (F.col("qty_returned") >= F.col("qty_vendida")).alias("fully_returned"))
+def sales_return_status(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """For every valid line with returns: count, units, refunds, latest status, fully returned flag.
+
+    The figures are merged into the cleaned sales table, which is written with every valid line;
+    lines without returns have none of them.
+    """
+    status = ["returns", "qty_returned", "refund_total", "latest_status"]
+    merged = valid_sales(spark, folder).join(returns_by_line(spark, folder).select("id_trans", *status), "id_trans", "left")
+    merged = merged.withColumn("fully_returned", F.col("qty_returned") >= F.col("qty_vendida"))
+    path = (out_dir or run_folder(spark, "sales_return_status")) + "/sales_with_returns"
+    merged.write.mode("overwrite").parquet(path)
+    return spark.read.schema(merged.schema).parquet(path).where("returns > 0").select("id_trans", *status, "fully_returned")
 
 
 # DuckDB references.  ``origin`` is the merged sale of each return's id_trans_origen.

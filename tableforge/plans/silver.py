@@ -122,10 +122,9 @@ def classified_sales(sales: DataFrame, members: DataFrame, stores: DataFrame, ar
     return checked.withColumn("reasons", rejection_reasons())
 
 
-def to_silver(classified: DataFrame) -> DataFrame:
-    """Valid classified lines in the silver layout (canonical text, valid times, line value)."""
-    valid = classified.where(F.size("reasons") == 0)
-    return valid.select(
+def to_silver(classified: DataFrame, *more: str) -> DataFrame:
+    """Classified lines in the silver layout (canonical text, valid times, line value) and ``more`` columns."""
+    return classified.select(
         "id_trans", "id_miembro", "id_tienda", "art_id", "fec_trans",
         F.when(valid_hhmm(F.col("hra_trans")), F.col("hra_trans")).alias("hra_trans"),
         "qty_vendida", "precio_unitario_venta", "descuento_aplicado",
@@ -135,13 +134,13 @@ def to_silver(classified: DataFrame) -> DataFrame:
         .alias("line_value"),
         "ts_ingesta",
         F.col("_categ_n1").alias("id_categ_n1"),
-        F.col("_supplier").alias("id_proveedor"))
+        F.col("_supplier").alias("id_proveedor"), *more)
 
 
 def silver_sales_from(sales: DataFrame, members: DataFrame, stores: DataFrame, articles: DataFrame,
                       with_category: bool = False) -> DataFrame:
     """Valid merged sales lines; ``with_category`` keeps the article's id_categ_n1."""
-    silver = to_silver(classified_sales(sales, members, stores, articles))
+    silver = to_silver(classified_sales(sales, members, stores, articles).where(F.size("reasons") == 0))
     return silver if with_category else silver.select(*SILVER_COLUMNS)
 
 
@@ -157,17 +156,16 @@ def merged_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
     return merged_sales(read_table(spark, folder, SALES))
 
 
-def write_silver_sales(spark: SparkSession, folder: str, out_dir: str) -> dict[str, str]:
-    """Write the cleaned table and the quarantine of rejected id_trans; re-running replaces both."""
-    classified = classified_sales(read_table(spark, folder, SALES), read_table(spark, folder, MEMBERS),
-                                  read_table(spark, folder, STORES), read_table(spark, folder, ARTICLES))
-    checkpoint_root(spark)
-    classified = classified.checkpoint(eager=True)
-    valid_path, rejected_path = f"{out_dir}/silver_sales", f"{out_dir}/silver_sales_rejected"
-    to_silver(classified).select(*SILVER_COLUMNS).write.mode("overwrite").parquet(valid_path)
-    (classified.where(F.size("reasons") > 0).select("id_trans", "ts_ingesta", "reasons")
-     .write.mode("overwrite").parquet(rejected_path))
-    return {"valid": valid_path, "rejected": rejected_path}
+def write_by_validity(checked: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write rows with their ``reasons`` once, in a folder for valid and one for failing rows; return both tables.
+
+    Writing again replaces both.
+    """
+    flagged = checked.withColumn("valid", F.size("reasons") == 0)
+    flagged.write.mode("overwrite").partitionBy("valid").parquet(path)
+    stored = checked.sparkSession.read.schema(flagged.schema).parquet(path)
+    return (stored.where("valid").drop("valid", "reasons"),
+            stored.where("NOT valid").select("id_trans", "ts_ingesta", "reasons"))
 
 
 def silver_articles_from(articles: DataFrame, suppliers: DataFrame) -> DataFrame:
@@ -195,26 +193,21 @@ def dedupe_sales_by_key(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_invalid_sales(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Raw sales lines (copies included) breaking a rule, with their sorted reason codes.
 
-    Lines without a reason are written to a valid table and failing lines with
-    their reasons to a quarantine table; together they hold every input row.
+    Lines without a reason are written under ``valid=true`` and failing lines with
+    their reasons under ``valid=false``; together they hold every input row.
     """
     checked = with_reference_checks(read_table(spark, folder, SALES), read_table(spark, folder, MEMBERS),
                                     read_table(spark, folder, STORES), read_table(spark, folder, ARTICLES))
-    checkpoint_root(spark)
-    flagged = checked.withColumn("reasons", rejection_reasons(check_time=True)).checkpoint()
-    target = out_dir or run_folder(spark, "quarantine_invalid_sales")
-    (flagged.where(F.size("reasons") == 0).select(*SALES_COLUMNS)
-     .write.mode("overwrite").parquet(f"{target}/valid"))
-    failing = flagged.where(F.size("reasons") > 0).select("id_trans", "ts_ingesta", "reasons")
-    failing.write.mode("overwrite").parquet(f"{target}/quarantine")
-    return spark.read.parquet(f"{target}/quarantine")
+    flagged = checked.select(*SALES_COLUMNS, rejection_reasons(check_time=True).alias("reasons"))
+    return write_by_validity(flagged, out_dir or run_folder(spark, "quarantine_invalid_sales"))[1]
 
 
 def silver_sales(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the cleaned sales table and its quarantine, and return the cleaned table."""
-    checkpoint_root(spark)
-    paths = write_silver_sales(spark, folder, out_dir or run_folder(spark, "silver_sales"))
-    return spark.read.parquet(paths["valid"])
+    classified = classified_sales(read_table(spark, folder, SALES), read_table(spark, folder, MEMBERS),
+                                  read_table(spark, folder, STORES), read_table(spark, folder, ARTICLES))
+    return write_by_validity(to_silver(classified, "reasons").select(*SILVER_COLUMNS, "reasons"),
+                             out_dir or run_folder(spark, "silver_sales"))[0]
 
 
 def write_silver_articles(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

@@ -112,7 +112,10 @@ def count_rows(spark: SparkSession, target: Target, table: str) -> int:
 
 
 def load_table(spark: SparkSession, df: DataFrame, table: str, target: Target, batch_size: int) -> int:
-    """Replace ``table`` with the rows of ``df``; returns the rows inserted (counted by the database)."""
+    """Replace ``table`` with the rows of ``df``; returns the rows sent, to compare with what the database then holds.
+
+    Each task commits its rows at its end, so a task that runs again after a lost executor repeats none.
+    """
     schema_rows = sql_schema(df, table).orderBy("ordinal").collect()  # one row per column
     columns = [(r["column_name"], r["sql_type"]) for r in schema_rows]
     replace_table(spark, target, table, columns)
@@ -122,8 +125,7 @@ def load_table(spark: SparkSession, df: DataFrame, table: str, target: Target, b
     rows.write.format("jdbc").option("url", target.url).options(**target.properties) \
         .option("dbtable", quoted).option("batchsize", str(batch_size)) \
         .option("numPartitions", str(target.max_connections)).mode("append").save()
-    # the table was created empty just above, so its count is the number of rows this load inserted
-    return count_rows(spark, target, table)
+    return df.count()
 
 
 LOAD_AUDIT_SCHEMA = ("table_name string, status string, rows_loaded bigint, db_rows bigint, seconds double, "

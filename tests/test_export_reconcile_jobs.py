@@ -56,8 +56,8 @@ def test_load_from_csv_exports_with_inferred_types(spark, scratch):
     from tableforge.plans import load_jobs
     from tableforge.sources import database
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    file_jobs.export_dataset_files(spark, folder, out_dir=scratch, formats=["csv"])
-    typed = files.read_csv_inferred(spark, f"{scratch}/csv/trans_ventas.csv")
+    file_jobs.export_dataset_files(spark, folder, out_dir=f"{scratch}/exports", formats=["csv"])
+    typed = files.read_csv_inferred(spark, f"{scratch}/exports/csv/trans_ventas.csv")
     kinds = dict((f.name, f.dataType.simpleString()) for f in typed.schema)
     assert kinds["id_trans"] == "bigint" and kinds["precio_unitario_venta"] == "double"
     assert kinds["hra_trans"] == "string" and kinds["fec_trans"] == "string"
