@@ -88,3 +88,11 @@ def test_lines_match_brute_force(documents):
     got = {r.doc_id: r.text for r in remove_repeated_lines(documents(rows)).collect()}
     assert got == lines_kept(rows)
     assert remove_repeated_lines(documents([])).columns == ["doc_id", "text", "lang", "component", "n_removed", "n_spans"]
+
+
+def test_long_lines_go_between_different_neighbours(documents):
+    footer = "all rights reserved by the owners of this page and its texts"
+    rows = [(1, f"one\n{footer}\ntwo\n"), (2, f"three\n  {footer} \nfour\n"), (3, footer), (4, f"five\n{footer}"),
+            (5, "one\nshort line\nsix"), (6, "seven\nshort line\neight"), (7, f"{footer}\nnine\n{footer}\n")]
+    got = {r.doc_id: r.text for r in remove_repeated_lines(documents(rows)).collect()}
+    assert got == dict(rows) | {2: "three\nfour\n", 3: "", 4: "five\n", 7: "nine\n"}
