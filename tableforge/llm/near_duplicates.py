@@ -10,15 +10,18 @@
    costs links in proportion to its members, never all pairs.
 3. Candidate links are confirmed on the full shingle sets, and confirmed links
    give the connected components.
+4. These quick links may leave true pairs apart where many documents look alike.  So
+   every crowded first node that still holds several components is compared
+   pair by pair across them, in blocks: by signature, then on the full shingle sets.
 
-A pair at similarity 0.75 shares a node of one tree with probability 0.75 when one
-token suffices to separate it from the rest of the corpus, so twelve trees miss
-about one such pair in ten million; 0.42 and one in seven hundred at three tokens.
+A pair at similarity 0.75 shares a first node of one tree with probability 0.75, so
+twelve trees miss about one such pair in ten million, however many documents share
+their nodes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +38,8 @@ TREES = 12
 NODE_SIZE = 64
 LEVELS = 6
 SPANNING_FORESTS = 3
+BLOCK = 256
+SHINGLE_COLUMNS = 4096
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,10 +59,14 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "n_shingles", "set_low", "set_high", "signature"])
 
 
+def _first_token(tree: int) -> int:
+    return 5 * tree % SIGNATURE
+
+
 def _node_key(level: int):
     """The path of a document through its tree down to ``level``: a hash of all minwise tokens chosen so far."""
     def path(tree: int):
-        tokens = [F.col("signature")[(5 * tree + step) % SIGNATURE] for step in range(2 ** (level + 1) - 1)]
+        tokens = [F.col("signature")[(_first_token(tree) + step) % SIGNATURE] for step in range(2 ** (level + 1) - 1)]
         return F.xxhash64(F.lit(tree), F.lit(level), *tokens)
     return F.array(*(path(tree) for tree in range(TREES)))
 
@@ -96,27 +105,34 @@ def node_links(signatures: np.ndarray, floor: float) -> list[tuple[int, int]]:
     return found
 
 
-def _compare_nodes(floor: float):
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _whole_nodes(work: Callable[[pa.Table], pa.RecordBatch]):
+    """Apply ``work`` to tables that hold all rows of their keys, from rows sorted by key."""
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
         for batch in batches:
             table = pa.Table.from_batches([batch] if rest is None else [*rest.to_batches(), batch])
-            keys = table.column("key").to_numpy()
-            cuts = np.flatnonzero(np.diff(keys)) + 1
-            whole = int(cuts[-1]) if len(cuts) else 0
-            yield _linked(table.slice(0, whole), floor)
+            cuts = _bounds(table)[1:-1]
+            whole = cuts[-1] if cuts else 0
+            yield work(table.slice(0, whole))
             rest = table.slice(whole)
         if rest is not None:
-            yield _linked(rest, floor)
-    return compare
+            yield work(rest)
+    return apply
+
+
+def _bounds(table: pa.Table) -> list[int]:
+    """Where each key of a sorted table begins, and the end of the table."""
+    return [0, *(np.flatnonzero(np.diff(table.column("key").to_numpy())) + 1).tolist(), len(table)] if len(table) else [0]
+
+
+def _signatures(table: pa.Table) -> np.ndarray:
+    return table.column("signature").combine_chunks().flatten().to_numpy().reshape(len(table), SIGNATURE)
 
 
 def _linked(table: pa.Table, floor: float) -> pa.RecordBatch:
     left, right = [], []
     if len(table):
-        keys, ids = table.column("key").to_numpy(), table.column("doc_id").to_numpy()
-        signatures = table.column("signature").combine_chunks().flatten().to_numpy().reshape(len(table), SIGNATURE)
-        cuts = [0, *(np.flatnonzero(np.diff(keys)) + 1).tolist(), len(keys)]
+        ids, signatures, cuts = table.column("doc_id").to_numpy(), _signatures(table), _bounds(table)
         for first, end in zip(cuts[:-1], cuts[1:]):
             for a, b in node_links(signatures[first:end], floor):
                 left.append(ids[first + a])
@@ -138,7 +154,7 @@ def _candidates(sets: DataFrame, floor: float) -> DataFrame:
         shared = staged(rows.join(chosen, "key").join(sets, "doc_id"), "tree-members")
         members = shared.where(F.col("n") <= NODE_SIZE).select("key", "doc_id", "signature")
         pairs = members.repartition("key").sortWithinPartitions("key", "doc_id").mapInArrow(
-            _compare_nodes(floor), "a bigint, b bigint")
+            _whole_nodes(lambda table: _linked(table, floor)), "a bigint, b bigint")
         crowd = shared.where(F.col("n") > NODE_SIZE)
         more = not crowd.isEmpty()
         if more:
@@ -168,6 +184,81 @@ def _confirm(percent: int):
     return confirm
 
 
+def _apart(table: pa.Table, floor: float) -> pa.RecordBatch:
+    """Members of each block pair that look similar to one of another component."""
+    found = [np.zeros(0, np.int64)]
+    if len(table):
+        signatures, component, tree = _signatures(table), table.column("component").to_numpy(), table.column("tree").to_numpy()
+        for first, end in zip((cuts := _bounds(table))[:-1], cuts[1:]):
+            own = component[first:end]
+            equal = signatures[first:end, None, :] == signatures[None, first:end, :]
+            similar = (np.count_nonzero(equal, axis=2) >= floor * SIGNATURE) & (own[:, None] != own[None, :])
+            # a pair that already met in an earlier tree was compared there
+            similar &= ~equal[:, :, [_first_token(t) for t in range(tree[first])]].any(axis=2)
+            found.append(first + np.flatnonzero(similar.any(axis=1)))
+    rows = table.take(pa.array(np.concatenate(found))).select(["key", "doc_id", "component"]).combine_chunks()
+    return pa.RecordBatch.from_arrays([pa.concat_arrays(c.chunks) if c.num_chunks else pa.array([], c.type) for c in rows.columns],
+                                      names=rows.column_names)
+
+
+def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each pair of ``sets`` has in common."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, codes, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = counts[codes] > 1
+    owner, codes = owner[shared], (np.cumsum(counts > 1) - 1)[codes[shared]]
+    order = np.argsort(codes, kind="stable")
+    owner, codes = owner[order], codes[order]
+    common = np.zeros((len(sets), len(sets)), np.int64)
+    for column in range(0, int((counts > 1).sum()), SHINGLE_COLUMNS):
+        first, end = np.searchsorted(codes, [column, column + SHINGLE_COLUMNS])
+        holds = np.zeros((len(sets), SHINGLE_COLUMNS), np.float32)
+        holds[owner[first:end], codes[first:end] - column] = 1
+        common += (holds @ holds.T).astype(np.int64)
+    return common
+
+
+def _joined(table: pa.Table, percent: int) -> pa.RecordBatch:
+    """Links on the full shingle sets that tie components of a block pair together."""
+    left, right = [], []
+    ids, component = table.column("doc_id").to_numpy(), table.column("component").to_numpy()
+    for first, end in zip((cuts := _bounds(table))[:-1], cuts[1:]):
+        sets = [s for chunk in table.column("text").slice(first, end - first).chunks for s in shingle_sets(chunk)]
+        sizes, common, own = np.array([len(s) for s in sets]), common_shingles(sets), component[first:end]
+        true = (common > 0) & (100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)) & (own[:, None] != own[None, :])
+        for a, b in _forest(np.where(true, 1.0, -1.0), 1.0) if true.any() else []:
+            left.append(ids[first + a])
+            right.append(ids[first + b])
+    return pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], names=["a", "b"])
+
+
+def _missed_links(sets: DataFrame, texts: DataFrame, floor: float, percent: int) -> DataFrame:
+    """Links (a, b) between components of ``sets`` (doc_id, signature, component) that share a first node."""
+    rows = sets.select("doc_id", "component", F.posexplode(_node_key(0)).alias("tree", "key"))
+    parts = rows.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
+    nodes = staged(parts.groupBy("key").agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("most"),
+                                            F.count(F.lit(1)).alias("parts")).where("parts > 1").where(F.col("n") > NODE_SIZE), "open-nodes")
+    # members of a large component need no comparison with one another, so their blocks meet only those of the rest
+    large = F.col("most.n") > BLOCK
+    blocks = nodes.select("key", F.when(large, F.col("most.component")).alias("largest"),
+                          F.ceil((F.col("n") - F.when(large, F.col("most.n")).otherwise(0)) / BLOCK).alias("others"),
+                          F.when(large, F.ceil(F.col("most.n") / BLOCK)).otherwise(0).alias("inner"))
+    inside = F.col("component").eqNullSafe(F.col("largest"))
+    place = F.xxhash64("doc_id")
+    members = rows.join(broadcast_if_small(blocks), "key").withColumns({
+        "block": F.when(inside, F.col("others") + F.pmod(place, F.greatest("inner", F.lit(1)))).otherwise(F.pmod(place, "others")),
+        "meets": F.when(inside, F.col("others")).otherwise(F.col("others") + F.col("inner"))})
+    met = members.select("doc_id", "component", "tree", "key", "block",
+                         F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("meets") - 1)).alias("other"))
+    pairs = met.select("doc_id", "component", "tree", F.xxhash64(
+        "key", F.least("block", "other"), F.greatest("block", "other")).alias("key")).join(sets.select("doc_id", "signature"), "doc_id")
+    apart = staged(pairs.repartition("key").sortWithinPartitions("key").mapInArrow(
+        _whole_nodes(lambda table: _apart(table.select(["key", "doc_id", "component", "tree", "signature"]), floor)),
+        "key bigint, doc_id bigint, component bigint"), "open-members")
+    return apart.join(texts, "doc_id").select("key", "doc_id", "component", "text").repartition("key").sortWithinPartitions(
+        "key").mapInArrow(_whole_nodes(lambda table: _joined(table, percent)), "a bigint, b bigint")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of ``docs`` (doc_id, text).
 
@@ -189,10 +280,14 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     # a short link table travels to the texts; a long one meets them in a shuffled join
     pairs = texts.join(broadcast_if_small(ends), "doc_id").groupBy("a", "b").agg(
         F.min(F.struct("doc_id", "text")).alias("one"), F.max(F.struct("doc_id", "text")).alias("other"))
-    links = pairs.select("a", "b", F.col("one.text").alias("text_a"), F.col("other.text").alias("text_b")).mapInArrow(
-        _confirm(percent), "a bigint, b bigint")
+    links = staged(pairs.select("a", "b", F.col("one.text").alias("text_a"), F.col("other.text").alias("text_b")).mapInArrow(
+        _confirm(percent), "a bigint, b bigint"), "links")
+    linked = components(links).withColumnRenamed("node", "doc_id")
+    known = staged(sets.join(linked, "doc_id", "left").select("doc_id", "signature", F.coalesce("component", "doc_id").alias("component")),
+                   "linked-sets")
+    missed = staged(_missed_links(known, texts, percent / 100 - margin, percent), "missed-links")
     # rows that repeat a doc_id with another text tie their sets together through that id
-    groups = components(links).withColumnRenamed("node", "doc_id")
+    groups = components(links.union(missed)).withColumnRenamed("node", "doc_id")
     labelled = sets.join(groups, "doc_id", "left").select(
         "set_low", "set_high", F.coalesce("component", "doc_id").alias("_component"))
     own = F.when(F.col("n_shingles") > 0, F.col("_component")).otherwise(F.col("doc_id"))

@@ -53,3 +53,16 @@ def test_empty_table_and_missing_ids(documents):
     assert near_duplicates(documents([])).collect() == []
     got = near_duplicates(documents([(None, "a b c d e f"), (None, None), (3, "a b c d e f")])).collect()
     assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in got) == [(0, 0, True), (0, 0, True), (3, 3, True)]
+
+
+def templated(size, pairs, own, common):
+    """``size`` documents with one passage of 100 shingles and ``own`` more; the first ``pairs`` couples share ``common`` of these."""
+    passage = " ".join(f"p{i}" for i in range(104))
+    return [(i, " ".join([passage, *(f"c{i // 2}x{n}" if i < 2 * pairs and n < common else f"d{i}x{n}" for n in range(own))]))
+            for i in range(size)]
+
+
+def test_pairs_in_a_crowd_that_shares_a_passage(documents):
+    # couples have a similarity of 0.76, all others 0.67
+    got = {r.doc_id: r.component_id for r in near_duplicates(documents(templated(3000, 100, 25, 8))).collect()}
+    assert got == {i: i - i % 2 if i < 200 else i for i in range(3000)}
