@@ -11,7 +11,7 @@
 3. Candidate links are confirmed on the full shingle sets, and confirmed links
    give the connected components.
 4. These quick links may leave true pairs apart where many documents look alike.  So
-   every crowded first node that still holds several components is compared
+   every first node that still holds several components, whatever its size, is compared
    pair by pair across them, in blocks: by signature, then on the full shingle sets.
 
 A pair at similarity 0.75 shares a first node of one tree with probability 0.75, so
@@ -237,7 +237,7 @@ def _missed_links(sets: DataFrame, texts: DataFrame, floor: float, percent: int)
     rows = sets.select("doc_id", "component", F.posexplode(_node_key(0)).alias("tree", "key"))
     parts = rows.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
     nodes = staged(parts.groupBy("key").agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("most"),
-                                            F.count(F.lit(1)).alias("parts")).where("parts > 1").where(F.col("n") > NODE_SIZE), "open-nodes")
+                                            F.count(F.lit(1)).alias("parts")).where("parts > 1"), "open-nodes")
     # members of a large component need no comparison with one another, so their blocks meet only those of the rest
     large = F.col("most.n") > BLOCK
     blocks = nodes.select("key", F.when(large, F.col("most.component")).alias("largest"),

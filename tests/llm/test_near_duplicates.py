@@ -66,3 +66,9 @@ def test_pairs_in_a_crowd_that_shares_a_passage(documents):
     # couples have a similarity of 0.76, all others 0.67
     got = {r.doc_id: r.component_id for r in near_duplicates(documents(templated(3000, 100, 25, 8))).collect()}
     assert got == {i: i - i % 2 if i < 200 else i for i in range(3000)}
+
+
+def test_pairs_among_few_documents_of_one_template(documents):
+    # couples have a similarity of 0.76, all others 0.74
+    got = {r.doc_id: r.component_id for r in near_duplicates(documents(templated(60, 20, 18, 2))).collect()}
+    assert got == {i: i - i % 2 if i < 40 else i for i in range(60)}
