@@ -56,6 +56,15 @@ def test_sample_approaches_targets(spark):
     assert abs(web / total - 0.5) < 0.02 and abs(german / total - 0.4) < 0.02
 
 
+def test_each_of_many_sources_has_its_own_share(spark):
+    tokens = np.array([30_000.0] + [30] * 499 + [22] * 2000)
+    docs = spark.range(len(tokens)).select(
+        F.col("id").alias("doc_id"), F.lit("text").alias("text"), F.col("id").cast("string").alias("source"), F.lit("en").alias("lang"),
+        F.lit("t").alias("topic"), F.when(F.col("id") == 0, 30_000).when(F.col("id") < 500, 30).otherwise(22).alias("n_tokens"))
+    got = [r.probability for r in mix(docs).orderBy("doc_id").collect()]
+    assert np.allclose(got, affordable(tokens, tokens ** 0.7, 0.8 * tokens.sum()) / tokens, atol=1e-6)
+
+
 def test_mixing_odd_tables(spark, odd):
     docs = read_table(spark, odd, "documents")
     rows = mix_by_topic(docs).collect()
