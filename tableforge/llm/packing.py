@@ -10,7 +10,6 @@ tokens.  Sequences are equal cuts of that row, so only its end can be left over.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tableforge.llm.staging import staged
-from tableforge.llm.text_arrays import text_blocks
+from tableforge.llm.text_arrays import BLOCK_BYTES, SpanHash, lower_ascii, text_blocks
 from tableforge.operators.joins import broadcast_if_small
 from tableforge.sources.retail import read_table
 
@@ -32,37 +31,102 @@ END_ID = 1
 BUCKET_BITS = 10
 DIMENSIONS = 4
 BITS = 8
-# characters encoded at once; the tokenizer needs a hundred times as many bytes
-CHUNK_CHARS = 1 << 16
 VECTOR_ROWS = 256
+# about the memory of a few blocks of text
+REMEMBERED_IDS = 1 << 22
+
+
+# kinds of bytes: letters, digits, marks, white space.  All others, and the marks of contractions and special tokens, are 0.
+_KINDS = np.zeros(256, np.int8)
+_KINDS[33:127] = 3
+_KINDS[list(b"'<|>")] = 0
+_KINDS[ord("0"):ord("9") + 1] = 2
+_KINDS[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = 1
+_KINDS[[9, 10, 11, 12, 13, 32]] = 4
 
 
 class Encoder:
-    """Ids of texts, of any length in bounded memory as long as they hold white space."""
+    """Ids of texts by a tokenizer that lowers case, drops white space, and joins no letters with digits or marks.
+
+    A text then encodes to the ids of its runs of letters, digits and marks one after the other, so each distinct run
+    is encoded once and found again by its 64-bit hash.
+    """
 
     def __init__(self, tokenizer: str):
         self._tokenizer = Tokenizer.from_str(tokenizer)
+        self._hash = SpanHash(29)
+        self._forget()
+
+    def _forget(self) -> None:
+        self._keys, self._starts, self._sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self._ids = np.zeros(0, np.uint32)
+
+    def _learn(self, keys: np.ndarray, runs: list[str]) -> None:
+        found = self._tokenizer.encode_batch([runs], is_pretokenized=True, add_special_tokens=False)[0]
+        sizes = np.bincount(np.array(found.word_ids, np.int64), minlength=len(runs))
+        starts = len(self._ids) + np.cumsum(sizes) - sizes
+        self._ids = np.concatenate([self._ids, np.array(found.ids, np.uint32)])
+        keys = np.concatenate([self._keys, keys])
+        order = np.argsort(keys)
+        self._keys = keys[order]
+        self._starts, self._sizes = (np.concatenate(both)[order] for both in ((self._starts, starts), (self._sizes, sizes)))
+
+    def _known(self, keys: np.ndarray) -> np.ndarray:
+        """Whether each key is remembered."""
+        if not len(self._keys):
+            return np.zeros(len(keys), bool)
+        return self._keys[np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)] == keys
+
+    def _encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        kinds = _KINDS[data]
+        left, right = kinds[:-1], kinds[1:]
+        border = np.zeros(len(data) + 1, bool)
+        border[1:-1] = (left != right) & ((left * right > 0) | (left == 4) | (right == 4))
+        border[offsets] = True
+        edges = np.flatnonzero(border)
+        solid = kinds[edges[:-1]] != 4
+        starts, ends = edges[:-1][solid], edges[1:][solid]
+        if b"<|" not in data.tobytes():
+            # a letter before a combining mark keeps its case, as both may be one character
+            data = np.where(np.append(data[1:], 0) < 128, lower_ascii(data), data)
+        keys = self._hash.spans(self._hash.prefix(data), starts, ends)
+        fresh = np.flatnonzero(~self._known(keys))
+        if len(fresh):
+            if len(self._ids) > REMEMBERED_IDS:
+                self._forget()
+                fresh = np.arange(len(keys))
+            new, at = np.unique(keys[fresh], return_index=True)
+            self._learn(new, [data[starts[i]:ends[i]].tobytes().decode() for i in fresh[at]])
+        run = np.searchsorted(self._keys, keys)
+        sizes = self._sizes[run]
+        before = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self._ids[np.repeat(self._starts[run] - before[:-1], sizes) + np.arange(before[-1])]
+        return ids, np.diff(before[np.searchsorted(starts, offsets)])
 
-    def encode(self, text: str) -> np.ndarray:
-        """Unsigned 32-bit ids; the tokenizer joins nothing across white space, so a long text is cut there."""
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of all texts, number of ids of each) for UTF-8 bytes and the offsets of the texts in them."""
+        if len(data) <= 2 * BLOCK_BYTES or len(offsets) > 2:
+            return self._encode(data, offsets)
+        # a giant text comes alone: it is cut at white space, so that its length doesn't set the memory
         found, start = [], 0
-        while start < len(text):
-            end = len(text)
-            if end - start > CHUNK_CHARS:
-                space = re.compile(" ").search(text, start + CHUNK_CHARS)
-                end = space.start() if space else end
-            coded = self._tokenizer.encode_batch_fast([text[start:end]], add_special_tokens=False)
-            found.append(np.array(coded[0].ids, np.uint32))
+        while start < len(data):
+            end = start + BLOCK_BYTES
+            while end < len(data) and _KINDS[data[end]] != 4:
+                end += 1
+            part = data[start:end]
+            found.append(self._encode(part, np.array([0, len(part)]))[0])
             start = end
-        return np.concatenate(found) if found else np.zeros(0, np.uint32)
+        ids = np.concatenate(found)
+        return ids, np.array([len(ids)])
 
 
 def _tokens(shared, end_id: int):
     directions = np.random.default_rng(13).normal(size=(1 << BUCKET_BITS, DIMENSIONS))
 
-    def places(ids: list[np.ndarray]) -> np.ndarray:
+    def places(ids: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
         """The hashed, damped and normalised token counts of each document, projected."""
-        counts = np.stack([np.bincount((own * np.uint32(2654435761)) >> np.uint32(32 - BUCKET_BITS), minlength=1 << BUCKET_BITS) for own in ids])
+        bucket = (ids * np.uint32(2654435761)) >> np.uint32(32 - BUCKET_BITS)
+        counts = np.bincount(row << BUCKET_BITS | bucket, minlength=rows << BUCKET_BITS).reshape(rows, -1)
         vectors = np.log1p(counts)
         return vectors / np.linalg.norm(vectors, axis=1, keepdims=True) @ directions
 
@@ -70,16 +134,20 @@ def _tokens(shared, end_id: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = Encoder(shared.value)
         for batch in batches:
-            column = batch.column("text")
-            for first, end, *_ in text_blocks(column):
-                for start in range(first, end, VECTOR_ROWS):
-                    part = batch.slice(start, min(VECTOR_ROWS, end - start))
-                    ids = [np.append(encoder.encode(text or ""), np.uint32(end_id)) for text in part.column("text").to_pylist()]
-                    yield pa.RecordBatch.from_arrays(
-                        [part.column("row"), part.column("doc_id"), pa.array([own.astype("<u4").tobytes() for own in ids]),
-                         pa.array([len(own) for own in ids], pa.int64()),
-                         *(pa.array(axis) for axis in places(ids).T)],
-                        names=["row", "doc_id", "ids", "size", *(f"x{i}" for i in range(DIMENSIONS))])
+            for first, end, data, offsets in text_blocks(batch.column("text")):
+                ids, sizes = encoder.encode(data, offsets)
+                row = np.repeat(np.arange(len(sizes)), sizes)
+                whole = np.full(len(ids) + len(sizes), end_id, np.dtype("<u4"))
+                whole[np.arange(len(ids)) + row] = ids
+                ends = np.concatenate([[0], np.cumsum(sizes + 1)])
+                binary = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer((4 * ends).astype(np.int32)), pa.py_buffer(whole)])
+                where = np.concatenate([
+                    places(whole[ends[at]:ends[to]], np.repeat(np.arange(to - at), np.diff(ends[at:to + 1])), to - at)
+                    for at, to in ((at, min(at + VECTOR_ROWS, len(sizes))) for at in range(0, len(sizes), VECTOR_ROWS))])
+                part = batch.slice(first, end - first)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("row"), part.column("doc_id"), binary, pa.array(sizes + 1), *(pa.array(axis) for axis in where.T)],
+                    names=["row", "doc_id", "ids", "size", *(f"x{i}" for i in range(DIMENSIONS))])
     return tokens
 
 

@@ -66,9 +66,14 @@ def test_odd_documents(spark, documents, tokenizer):
     assert pack(documents(rows).limit(0), tokenizer).collect() == []
 
 
-def test_long_texts_encode_as_a_whole(tokenizer):
-    text = "Ça coûte  12'50 €, don't you? Ελληνικός " * 4000
-    assert Encoder(tokenizer).encode(text).tolist() == Tokenizer.from_str(tokenizer).encode(text, add_special_tokens=False).ids
+@pytest.mark.parametrize("special", ["", "<|endoftext|>", "<|ENDOFTEXT|>", "<|"])
+def test_long_texts_encode_as_a_whole(tokenizer, special):
+    text = (" \u0301Ça coûte  12'50\u00a0€,\tDON'T you?!'Still a1B2\n\u2028Ελληνικός ΣΑΣ 漢字 e\u0301 H\u0331 x'S.\x00y "
+            + special) * 12_000
+    data = np.frombuffer(text.encode(), np.uint8)
+    ids, sizes = Encoder(tokenizer).encode(data, np.array([0, len(data)]))
+    assert ids.tolist() == Tokenizer.from_str(tokenizer).encode(text, add_special_tokens=False).ids
+    assert sizes.tolist() == [len(ids)]
 
 
 def test_copies_and_topics_stay_together(spark, documents, tokenizer):
