@@ -7,7 +7,7 @@ others are joined through the runs that contain them; overlapping matches extend
 another in both directions, and all but the first copy of a repeated run are deleted.
 Blank lines are passed over when runs are formed.
 
-A line of ``LONG_LINE`` words or more is a run and a fingerprint by itself, so long lines
+A line of ``LONG_LINE`` bytes or more is a run and a fingerprint by itself, so long lines
 go wherever they are repeated, while short ones go only together with a neighbour.
 """
 
@@ -27,13 +27,14 @@ from tableforge.operators.joins import broadcast_if_small
 from tableforge.sources.retail import read_table
 
 RUN = 2
-LONG_LINE = 8
+# about eight words, or sixteen characters of a script without spaces
+LONG_LINE = 48
 
 _LOW, _HIGH = SpanHash(41), SpanHash(42)
 
 
 def filled_lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(row, start, end, first, last, n_words) of lines with a word: the whole line with its line feed, and its trimmed part."""
+    """(row, start, end, first, last) of lines with a word: the whole line with its line feed, and its trimmed part."""
     words, word_ends, _ = word_spans(data, offsets)
     breaks = np.unique(np.concatenate([np.flatnonzero(data == 10) + 1, offsets]))
     line = np.searchsorted(breaks, words, "right") - 1
@@ -42,7 +43,7 @@ def filled_lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...
     lasts = np.append(firsts[1:], len(line))[:len(firsts)] - 1
     line = line[firsts]
     return (np.searchsorted(offsets, breaks[line], "right") - 1, breaks[line], breaks[line + 1] if len(line) else breaks[line],
-            words[firsts], word_ends[lasts], lasts - firsts + 1)
+            words[firsts], word_ends[lasts])
 
 
 def _runs(run: int, long_line: int):
@@ -50,7 +51,7 @@ def _runs(run: int, long_line: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, _, data, offsets in text_blocks(batch.column("text")):
-                row, start, end, left, right, n_words = filled_lines(data, offsets)
+                row, start, end, left, right = filled_lines(data, offsets)
                 low = _LOW.spans(_LOW.prefix(data), left, right)
                 high = _HIGH.spans(_HIGH.prefix(data), left, right)
                 count = max(0, len(row) - run + 1)
@@ -61,7 +62,7 @@ def _runs(run: int, long_line: int):
                 window = np.stack([low[step:step + count] for step in range(run)])
                 chosen = window.argmin(axis=0) + np.arange(count)
                 at = np.flatnonzero(row[:count] == row[run - 1:run - 1 + count])
-                alone = np.flatnonzero(n_words >= long_line)
+                alone = np.flatnonzero(right - left >= long_line)
                 # the first and last line of each run, its fingerprint's line and its digest
                 begin, finish = np.append(at, alone), np.append(at + run - 1, alone)
                 chosen = np.append(chosen[at], alone)
@@ -82,8 +83,9 @@ def remove_repeated_lines(docs: DataFrame, run: int = RUN, long_line: int = LONG
     """``docs`` with repeated runs of lines deleted from text, plus n_removed (bytes) and n_spans.
 
     A line goes if it lies in ``run`` consecutive non-blank lines that occur earlier, by doc_id and
-    position, or has ``long_line`` words or more and occurs earlier itself; white space at the ends of lines does not count.  A null text stays null.  Rows equal in
-    id and text count as one document.  All columns but text pass through unchanged.
+    position, or has ``long_line`` bytes or more and occurs earlier itself; white space at the ends of
+    lines does not count.  A null text stays null.  Rows equal in id and text count as one document.  All
+    other columns pass through unchanged, but for earlier ones named n_removed or n_spans, which are replaced.
     """
     texts = keyed(docs)
     runs = staged(texts.mapInArrow(_runs(run, long_line), "row bigint, doc_id bigint, start int, length int, low bigint, high bigint, "
@@ -96,7 +98,8 @@ def remove_repeated_lines(docs: DataFrame, run: int = RUN, long_line: int = LONG
                         F.coalesce("text", F.lit("")).alias("text"))
     cut = without_spans(whole, repeats(matched).where("later"))
     text = F.when(F.col("_doc.text").isNotNull(), F.col("kept").cast("string"))
-    return cut.select(*(text.alias("text") if name == "text" else F.col("_doc")[name].alias(name) for name in docs.columns),
+    return cut.select(*(text.alias("text") if name == "text" else F.col("_doc")[name].alias(name) 
+                        for name in docs.columns if name not in ("n_removed", "n_spans")),
                       "n_removed", "n_spans")
 
 

@@ -129,8 +129,10 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     sample, holds every vector, and finds all links but those across a list border farther away than four
     standard deviations of a link without preferred direction.  Other columns are ignored.
     """
+    # digests pass over null components, so vectors that hold one get none
+    complete = F.forall("embedding", lambda x: x.isNotNull())
     every = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), "embedding", "label").withColumns(
-        {"_one": F.xxhash64("label", "embedding"), "_two": F.hash("embedding", "label")})
+        {"_one": F.when(complete, F.xxhash64("label", "embedding")), "_two": F.hash("embedding", "label")})
     valid = usable(every).where(F.col("label").isNotNull() & F.exists("embedding", lambda x: x != 0))
     distinct = staged(valid.groupBy("label", "_one", "_two").agg(
         F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("weight"), F.first("embedding").alias("embedding")), "vectors")

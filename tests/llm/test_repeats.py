@@ -96,3 +96,10 @@ def test_long_lines_go_between_different_neighbours(documents):
             (5, "one\nshort line\nsix"), (6, "seven\nshort line\neight"), (7, f"{footer}\nnine\n{footer}\n")]
     got = {r.doc_id: r.text for r in remove_repeated_lines(documents(rows)).collect()}
     assert got == dict(rows) | {2: "three\nfour\n", 3: "", 4: "five\n", 7: "nine\n"}
+
+
+def test_long_lines_without_spaces_go_too(documents):
+    footer = "本网站所有文章和图片的版权均归原作者所有未经书面许可不得转载"
+    rows = [(1, f"one\n{footer}\ntwo"), (2, f"three\n{footer}\nfour"), (3, "five\n短行\nsix"), (4, "seven\n短行\neight")]
+    got = {r.doc_id: r.text for r in remove_repeated_lines(documents(rows)).collect()}
+    assert got == dict(rows) | {2: "three\nfour"}

@@ -50,10 +50,10 @@ def test_near_duplicates_match_brute_force(spark, sf01, size):
 def test_near_duplicates_of_odd_vectors(spark):
     nan = float("nan")
     rows = [(1, [1.0, 0.0], 1), (2, [2.0, 0.0], 1), (3, [1.0, 0.0], 2), (4, [1.0, 0.0], None), (5, None, 1), (6, [0.0, 0.0], 1),
-            (7, [nan, 1.0], 1), (8, [1.0, None], 1), (9, [1.0, 0.1], 1), (10, [1.0, 0.0], 1), (11, [1.0, 0.0, 0.0], 1)]
+            (7, [nan, 1.0], 1), (8, [1.0, None], 1), (9, [1.0, 0.1], 1), (10, [1.0, 0.0], 1), (11, [1.0, 0.0, 0.0], 1), (12, [1.0, None, 0.0], 1)]
     table = spark.createDataFrame([(*r, 0) for r in rows], "vec_id bigint, embedding array<float>, label int, weight int")
     got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_vectors(table).collect()}
-    assert got == {**{i: (0, i, True) for i in (3, 4, 5, 6, 7, 8, 11)}, 1: (3, 1, True), 2: (3, 1, False), 9: (3, 1, False),
+    assert got == {**{i: (0, i, True) for i in (3, 4, 5, 6, 7, 8, 11, 12)}, 1: (3, 1, True), 2: (3, 1, False), 9: (3, 1, False),
                    10: (3, 1, False)}
     assert near_vectors(table.limit(0)).collect() == []
 
