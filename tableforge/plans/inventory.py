@@ -34,9 +34,8 @@ def latest_snapshot(stock: DataFrame, *columns: str) -> DataFrame:
             .select("art_id", "id_tienda", *[F.col("_row")[c].alias(c) for c in others]))
 
 
-def stockout_rate_by_store(spark: SparkSession, folder: str) -> DataFrame:
+def stockout_rates(snaps: DataFrame) -> DataFrame:
     """Share of resolved snapshots with nothing on hand, per store and month."""
-    snaps = resolve_recounts(read_table(spark, folder, STOCK), "stock_fisico")
     out = F.col("stock_fisico") == 0
     return (snaps.withColumn("month", F.trunc("fec_snapshot", "month"))
             .groupBy("id_tienda", "month")
@@ -46,6 +45,11 @@ def stockout_rate_by_store(spark: SparkSession, folder: str) -> DataFrame:
                     (F.col("stockouts") / F.col("snapshots")).alias("stockout_rate"), "articles_out"))
 
 
+def stockout_rate_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Stock-out rates of a dataset folder."""
+    return stockout_rates(resolve_recounts(read_table(spark, folder, STOCK), "stock_fisico"))
+
+
 def stockout_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Each maximal run of consecutive stock-out snapshots per (article, store)."""
     snaps = resolve_recounts(read_table(spark, folder, STOCK), "stock_fisico").select(
