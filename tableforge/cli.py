@@ -1,6 +1,6 @@
 """Command line: generate a dataset, load it into a database, reconcile and verify counts.
 
-    python -m tableforge generate --out DIR [--seed 42] [--scale 1.0] [--formats csv,parquet]
+    python -m tableforge generate --out DIR [--seed 42] [--scale 1.0] [--formats csv,parquet] [--spec FILE.json]
     python -m tableforge load --data DIR --jdbc-url URL [--jdbc-driver CLASS] [--user U --password P]
                               [--from-csv EXPORT_DIR]
     python -m tableforge reconcile --data DIR        # counts within 1% of base volumes
@@ -14,6 +14,7 @@ command exits with status 1 when its check fails.
 from __future__ import annotations
 
 import argparse
+import json
 import os
 import sys
 
@@ -33,8 +34,12 @@ def _generate(args, spark) -> int:
         print(f"{args.out} is not empty; pass --replace to overwrite the exported tables in it", file=sys.stderr)
         return 1
     volumes = {name: max(1, int(round(n * args.scale))) for name, n in DEFAULT_VOLUMES.items()}
-    spec = DatasetSpec(seed=args.seed, volumes=volumes)
-    _print(export_tables(spark, generate_dataset(spark, spec), args.out, formats))
+    options = {"seed": args.seed, "volumes": volumes, "formats": formats}
+    if args.spec:
+        with open(args.spec, encoding="utf-8") as file:
+            options |= json.load(file)
+    spec = DatasetSpec.from_options(options)
+    _print(export_tables(spark, generate_dataset(spark, spec), args.out, spec.formats, reread=False))
     # count targets and manifest beside the Parquet tables, so the folder can be loaded and verified
     for name, df in control_tables(spark, spec).items():
         df.coalesce(1).write.mode("overwrite").parquet(f"{args.out.rstrip('/')}/parquet/{name}.parquet")
@@ -77,6 +82,7 @@ def main(argv: list[str] | None = None) -> int:
     gen.add_argument("--seed", type=int, default=42)
     gen.add_argument("--scale", type=float, default=1.0, help="multiplier of the default volumes")
     gen.add_argument("--formats", default="csv,parquet")
+    gen.add_argument("--spec", default=None, help="JSON file with further options: dates, volumes, defect rates, countries, categories")
     gen.add_argument("--replace", action="store_true", help="overwrite exported tables already in --out")
     load = sub.add_parser("load", help="load the tables into a database in manifest order")
     load.add_argument("--data", required=True)

@@ -41,6 +41,30 @@ def value_ranks(df: DataFrame, column: str, ascending: bool = True, partitions:
     return ranked.select(column, (F.col("_offset") + F.col("_before_local") + F.lit(1)).cast("bigint").alias(rank_col))
 
 
+def running_totals(df: DataFrame, column: str, *order: F.Column, total_col: str = "running_total",
+                   partitions: int | None = None) -> DataFrame:
+    """``df`` plus the sum of ``column`` over all rows up to and including each row in the given order.
+
+    ``order`` should be unique per row.  Rows are range-partitioned; each part adds up its own rows, and the totals of
+    the parts before it are added.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    # written once: a second evaluation would sample other bounds
+    ranged = df.repartitionByRange(n_parts, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    local = F.sum(column).over(Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    # one row per part
+    totals = dict(ranged.groupBy("_part").agg(F.sum(column)).collect())
+    before, offsets = 0, []
+    for part in sorted(totals):
+        offsets.append((part, float(before)))
+        before += totals[part] or 0
+    starts = F.broadcast(spark.createDataFrame(offsets, "_part int, _before double"))
+    return ranged.withColumn("_local", local).join(starts, "_part").withColumn(
+        total_col, F.coalesce("_local", F.lit(0)) + F.col("_before")).select(*df.columns, total_col)
+
+
 def with_rank(df: DataFrame, column: str, ascending: bool = True, rank_col: str = "rank") -> DataFrame:
     """``df`` plus the SQL ``rank()`` of ``column`` over all rows (nulls get a null rank)."""
     ranks = broadcast_if_small(value_ranks(df, column, ascending, rank_col=rank_col))
