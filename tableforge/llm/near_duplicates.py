@@ -3,20 +3,20 @@
 1. Every document becomes a set of five-word shingles and a minwise signature.
    Documents with equal sets collapse to one representative first, so a group
    of exact copies costs one row from here on.
-2. Each of several independent trees branches the representatives by minwise
-   tokens.  Nodes of at most ``NODE_SIZE`` documents are compared exhaustively by
-   signature; larger ones branch again by more tokens, after each member has been
+2. Each of many independent trees branches the representatives by ``FIRST_TOKENS`` of their
+   minwise tokens.  Nodes of at most ``NODE_SIZE`` documents are compared by signature;
+   larger ones branch again by twice as many tokens, after each member has been
    compared with the node's smallest document.  A large group of near copies thus
    costs links in proportion to its members, never all pairs.
 3. Candidate links are confirmed on the full shingle sets, and confirmed links
    give the connected components.
 4. These quick links may leave true pairs apart where many documents look alike.  So
    every first node that still holds several components, whatever its size, is compared
-   pair by pair across them, in blocks: by signature, then on the full shingle sets.
+   exhaustively across them: by signature, then on the full shingle sets.
 
-A pair at similarity 0.75 shares a first node of one tree with probability 0.75, so
-twelve trees miss about one such pair in ten million, however many documents share
-their nodes.
+A pair at similarity 0.75 shares a given tree's first node with probability 0.18, so 48 trees
+miss one such pair in ten thousand, and a few in a thousand for the chance in signatures.  Documents
+that share a passage but little else, at similarity 0.2, meet with probability 0.003 in all trees together.
 """
 
 from __future__ import annotations
@@ -34,9 +34,10 @@ from tableforge.llm.staging import staged
 from tableforge.operators.joins import broadcast_if_small
 from tableforge.sources.retail import read_table
 
-TREES = 12
+TREES = 48
+FIRST_TOKENS = 6
 NODE_SIZE = 64
-LEVELS = 6
+LEVELS = 4
 SPANNING_FORESTS = 3
 BLOCK = 256
 SHINGLE_COLUMNS = 4096
@@ -59,14 +60,14 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "n_shingles", "set_low", "set_high", "signature"])
 
 
-def _first_token(tree: int) -> int:
-    return 5 * tree % SIGNATURE
+# the order in which each tree chooses tokens of the signature
+_ORDERS = np.random.default_rng(14).permuted(np.tile(np.arange(SIGNATURE), (TREES, 1)), axis=1)
 
 
 def _node_key(level: int):
     """The path of a document through its tree down to ``level``: a hash of all minwise tokens chosen so far."""
     def path(tree: int):
-        tokens = [F.col("signature")[(_first_token(tree) + step) % SIGNATURE] for step in range(2 ** (level + 1) - 1)]
+        tokens = [F.col("signature")[int(place)] for place in _ORDERS[tree, :FIRST_TOKENS << level]]
         return F.xxhash64(F.lit(tree), F.lit(level), *tokens)
     return F.array(*(path(tree) for tree in range(TREES)))
 
@@ -193,8 +194,11 @@ def _apart(table: pa.Table, floor: float) -> pa.RecordBatch:
             own = component[first:end]
             equal = signatures[first:end, None, :] == signatures[None, first:end, :]
             similar = (np.count_nonzero(equal, axis=2) >= floor * SIGNATURE) & (own[:, None] != own[None, :])
-            # a pair that already met in an earlier tree was compared there
-            similar &= ~equal[:, :, [_first_token(t) for t in range(tree[first])]].any(axis=2)
+            for earlier in range(tree[first]):
+                if not similar.any():
+                    break
+                # a pair that already met in an earlier tree was compared there
+                similar &= ~equal[:, :, _ORDERS[earlier, :FIRST_TOKENS]].all(axis=2)
             found.append(first + np.flatnonzero(similar.any(axis=1)))
     rows = table.take(pa.array(np.concatenate(found))).select(["key", "doc_id", "component"]).combine_chunks()
     return pa.RecordBatch.from_arrays([pa.concat_arrays(c.chunks) if c.num_chunks else pa.array([], c.type) for c in rows.columns],
