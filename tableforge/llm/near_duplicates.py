@@ -3,15 +3,15 @@
 1. Every document becomes a set of five-word shingles and a minwise signature.
    Documents with equal sets collapse to one representative first, so a group
    of exact copies costs one row from here on.
-2. Each of many independent trees branches the representatives by ``FIRST_TOKENS`` of their
+2. Each of several independent trees branches the representatives by ``FIRST_TOKENS`` of their
    minwise tokens.  Nodes of at most ``NODE_SIZE`` documents are compared by signature;
    larger ones branch again by twice as many tokens, after each member has been
    compared with the node's smallest document.  A large group of near copies thus
    costs links in proportion to its members, never all pairs.
 3. Candidate links are confirmed on the full shingle sets, and confirmed links
    give the connected components.
-4. These quick links may leave true pairs apart where many documents look alike.  So
-   every first node that still holds several components, whatever its size, is compared
+4. These quick links may leave true pairs apart.  So many more trees branch the documents, and
+   every node that still holds several components, whatever its size, is compared
    exhaustively across them: by signature, then on the full shingle sets.
 
 A pair at similarity 0.75 shares a given tree's first node with probability 0.18, so 48 trees
@@ -35,6 +35,8 @@ from tableforge.operators.joins import broadcast_if_small
 from tableforge.sources.retail import read_table
 
 TREES = 48
+# trees that look for quick links; the others are only needed where these leave documents apart
+QUICK_TREES = 12
 FIRST_TOKENS = 6
 NODE_SIZE = 64
 LEVELS = 4
@@ -64,12 +66,12 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 _ORDERS = np.random.default_rng(14).permuted(np.tile(np.arange(SIGNATURE), (TREES, 1)), axis=1)
 
 
-def _node_key(level: int):
+def _node_key(level: int, trees: int):
     """The path of a document through its tree down to ``level``: a hash of all minwise tokens chosen so far."""
     def path(tree: int):
         tokens = [F.col("signature")[int(place)] for place in _ORDERS[tree, :FIRST_TOKENS << level]]
         return F.xxhash64(F.lit(tree), F.lit(level), *tokens)
-    return F.array(*(path(tree) for tree in range(TREES)))
+    return F.array(*(path(tree) for tree in range(trees)))
 
 
 def _forest(similarity: np.ndarray, floor: float) -> list[tuple[int, int]]:
@@ -144,7 +146,7 @@ def _linked(table: pa.Table, floor: float) -> pa.RecordBatch:
 def _candidates(sets: DataFrame, floor: float) -> DataFrame:
     """Pairs (a, b), a < b, of representatives that share a node and look similar."""
     found = None
-    rows = sets.select("doc_id", F.posexplode(_node_key(0)).alias("tree", "key"))
+    rows = sets.select("doc_id", F.posexplode(_node_key(0, QUICK_TREES)).alias("tree", "key"))
     for level in range(LEVELS):
         nodes = staged(rows.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("members"))
                        .where("n > 1"), "tree-nodes")
@@ -170,7 +172,7 @@ def _candidates(sets: DataFrame, floor: float) -> DataFrame:
         if not more:
             break
         sets = crowd.select("doc_id", "signature").dropDuplicates(["doc_id"])
-        rows = crowd.select("tree", "doc_id", _node_key(level + 1)[F.col("tree")].alias("key"))
+        rows = crowd.select("tree", "doc_id", _node_key(level + 1, QUICK_TREES)[F.col("tree")].alias("key"))
     return found.distinct()
 
 
@@ -238,7 +240,7 @@ def _joined(table: pa.Table, percent: int) -> pa.RecordBatch:
 
 def _missed_links(sets: DataFrame, texts: DataFrame, floor: float, percent: int) -> DataFrame:
     """Links (a, b) between components of ``sets`` (doc_id, signature, component) that share a first node."""
-    rows = sets.select("doc_id", "component", F.posexplode(_node_key(0)).alias("tree", "key"))
+    rows = sets.select("doc_id", "component", F.posexplode(_node_key(0, TREES)).alias("tree", "key"))
     parts = rows.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
     nodes = staged(parts.groupBy("key").agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("most"),
                                             F.count(F.lit(1)).alias("parts")).where("parts > 1"), "open-nodes")
