@@ -68,7 +68,8 @@ def canonical(col: Column, spellings: Sequence[str], default: str | None = None)
     return expr.otherwise(fallback) if expr is not None else fallback
 
 
-HHMM_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]$"
+# \z, as $ also matches before a final line break
+HHMM_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]\z"
 
 
 def valid_hhmm(col: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tableforge.functions import ean13
 from tableforge.operators import audit, profile, reconcile
+from tableforge.operators.discovery import discover
 from tableforge.plans.silver import unknown_references
 from tableforge.sources.retail import (ARTICLES, BROKEN_REFERENCE_RATE, DATE_LAST, DATE_START, DUPLICATE_RATE,
                                        FOREIGN_KEYS, MEMBERS, NULL_RATE, OUT_OF_RANGE_RATE, PRIMARY_KEYS,
@@ -93,6 +94,11 @@ def create_table_statements(spark: SparkSession, folder: str) -> DataFrame:
     return profile.create_table_statements(derive_sql_schema(spark, folder))
 
 
+def discover_keys_and_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns that identify the rows of the retail tables and the landing lines, and columns that refer to other tables."""
+    return discover(read_retail(spark, folder) | {"landing_lines": read_table(spark, folder, "landing_lines")})
+
+
 def validate_ean13_barcodes(spark: SparkSession, folder: str) -> DataFrame:
     """EAN-13 form and check digit of every distinct (art_id, cod_barra)."""
     codes = (read_table(spark, folder, ARTICLES).select("art_id", "cod_barra")
