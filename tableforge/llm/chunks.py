@@ -68,8 +68,9 @@ def _chunk_rows(reach: int):
                     starts.append(np.append(begin, cuts[:-1])[:len(cuts)])
                     ends.append(cuts)
                 row, start, end = (np.concatenate(x).astype(np.int64) for x in (rows, starts, ends))
-                long = end - start >= reach
-                row, start, end = row[long], start[long], end[long]
+                whole = (start == offsets[row]) & (end == offsets[row + 1])
+                compared = whole | (end - start >= reach)
+                row, start, end = row[compared], start[compared], end[compared]
                 at = pa.array(first + row)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("row").take(at), batch.column("doc_id").take(at),
@@ -85,7 +86,7 @@ def remove_repeated_chunks(docs: DataFrame, reach: int = REACH) -> DataFrame:
 
     ``n_shared`` counts the bytes of chunks that occur more than once, first copies included;
     ``n_removed`` those of later copies, by doc_id and position.  ``kept`` holds the remaining bytes.
-    Chunks under ``reach`` bytes, at the ends of a text, always stay.  A null text is empty; rows
+    Chunks under ``reach`` bytes at the ends of a longer text always stay; a whole text is compared at any length.  A null text is empty; rows
     equal in id and text count as one document and fare alike; other columns are ignored.
     """
     texts = keyed(docs)

@@ -91,11 +91,11 @@ def _link(shared):
         vectors = matrix(table.column("embedding"))
         codes, errors = quantiser.codes(_units(vectors) - quantiser.centres[centre])
         return (table.column("vec_id").to_numpy(), table.column("weight").to_numpy(), vectors,
-                np.linalg.norm(vectors, axis=1), codes, errors, np.arange(len(vectors)))
+                np.linalg.norm(vectors, axis=1), codes, errors, quantiser.lists(_units(vectors))[1], np.arange(len(vectors)))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         quantiser = shared.value
-        for (ids, weights, vectors, norms, codes, errors, group), part in meetings(batches, prepare):
+        for (ids, weights, vectors, norms, codes, errors, visits, group), part in meetings(batches, prepare):
             centre = quantiser.centres[part.column("list")[0].as_py()]
             for first in range(0, len(part), QUERY_ROWS):
                 queries = part.slice(first, QUERY_ROWS)
@@ -106,6 +106,10 @@ def _link(shared):
                     np.linalg.norm(wanted, axis=1)[left] * norms[right])
                 left, right = left[cosines >= quantiser.cosine], right[cosines >= quantiser.cosine]
                 counts = np.bincount(left, weights[right], len(own)).astype(np.int64)
+                # a vector that does not visit the query's list would never count this link itself
+                alone = ~visits[right, quantiser.lists(_units(wanted))[0][left]]
+                back = np.bincount(right[alone], queries.column("weight").to_numpy()[left[alone]], len(ids)).astype(np.int64)
+                other = np.flatnonzero(back)
                 a, b = [], []
                 for query, members in zip(own[np.unique(left)], np.split(right, np.flatnonzero(np.diff(left)) + 1)):
                     # one link ties the query to the block, others only join what is still apart in it
@@ -115,8 +119,9 @@ def _link(shared):
                     if len(joined) > 1:
                         group[np.isin(group, joined)] = joined[0]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([own, np.array(a, np.int64)])), pa.array([None] * len(own) + b, pa.int64()),
-                     pa.array(np.concatenate([counts, np.zeros(len(a), np.int64)]))], names=["a", "b", "n"])
+                    [pa.array(np.concatenate([own, ids[other], np.array(a, np.int64)])),
+                     pa.array([None] * (len(own) + len(other)) + b, pa.int64()),
+                     pa.array(np.concatenate([counts, back[other], np.zeros(len(a), np.int64)]))], names=["a", "b", "n"])
     return link
 
 
@@ -126,8 +131,9 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     Vectors are linked when their labels are equal and not null and their cosine is at least ``cosine``.
     ``component_id`` is the smallest vec_id that links reach.  Vectors that are null, zero, of an unusual
     length or hold a null or non-finite component link with nothing.  The index is fitted on a bounded
-    sample, holds every vector, and finds all links but those across a list border farther away than four
-    standard deviations of a link without preferred direction.  Other columns are ignored.
+    sample, holds every vector, and finds all links but those across a list border that is farther from both
+    vectors than four standard deviations of a link without preferred direction.  A link found from one side
+    counts for both.  Other columns are ignored.
     """
     # digests pass over null components, so vectors that hold one get none
     complete = F.forall("embedding", lambda x: x.isNotNull())

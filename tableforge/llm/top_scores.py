@@ -46,23 +46,27 @@ def _needed(pivots: np.ndarray, nearest: dict[int, list[float]], farthest: dict[
     own = pivots[filled]
     low, high = np.array([min(nearest[p]) for p in filled]), np.array([farthest[p] for p in filled])
     known = [np.array(nearest[p]) for p in filled]
-    between = np.sqrt(distances(own, own))
+
+    def reach(vectors: np.ndarray) -> np.ndarray:
+        """Whether each group may hold a row that a query needs."""
+        squares = distances(np.column_stack([vectors, np.zeros(len(vectors))]), own)
+        away = np.sqrt(squares)
+        reachable = np.concatenate([away[:, [i]] + d for i, d in enumerate(known)], axis=1)
+        # one more than asked for, as the query's own row may be among them
+        bound = np.partition(reachable, top, axis=1)[:, top] if reachable.shape[1] > top else np.full(len(vectors), np.inf)
+        # rows of a group lie beyond the border between its pivot and the query's nearest one
+        nearest_pivot = squares.argmin(1)
+        between = np.sqrt(distances(own[nearest_pivot], own))
+        border = np.where(between > 0, (squares - squares.min(1, keepdims=True)) / np.maximum(2 * between, 1e-12), 0)
+        least = np.maximum(np.maximum(away - high, low - away), border)
+        return least <= bound[:, None] * (1 + 1e-9) + 1e-3
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not len(batch):
-                continue
-            vectors = matrix(batch.column("embedding"))
-            squares = distances(np.column_stack([vectors, np.zeros(len(vectors))]), own)
-            away = np.sqrt(squares)
-            reachable = np.sort(np.concatenate([away[:, [i]] + d for i, d in enumerate(known)], axis=1), axis=1)
-            # one more than asked for, as the query's own row may be among them
-            bound = reachable[:, top] if reachable.shape[1] > top else np.full(len(vectors), np.inf)
-            border = (squares[:, :, None] - squares[:, None, :]) / np.maximum(2 * between, 1e-12)
-            border[:, between == 0] = 0
-            least = np.maximum(np.maximum(away - high, low - away), border.max(axis=2))
-            rows, groups = np.nonzero(least <= bound[:, None] * (1 + 1e-9) + 1e-3)
-            yield batch.take(pa.array(rows)).append_column("pivot", pa.array(np.array(filled, np.int32)[groups]))
+            for first in range(0, len(batch), QUERY_ROWS):
+                part = batch.slice(first, QUERY_ROWS)
+                rows, groups = np.nonzero(reach(matrix(part.column("embedding"))))
+                yield part.take(pa.array(rows)).append_column("pivot", pa.array(np.array(filled, np.int32)[groups]))
     return send
 
 

@@ -61,7 +61,9 @@ def test_chunks_resist_insertions_and_first_copy_stays(documents):
     got = {r.doc_id: r for r in remove_repeated_chunks(documents(rows)).collect()}
     assert got[1].n_removed == 0 and got[1].n_shared > 0.8 * len(text)
     assert got[2].n_removed == got[1].n_shared and got[2].n_bytes - got[2].n_removed == len(got[2].kept)
-    assert all(got[i].n_shared == 0 for i in (3, 4, 5, 6, 7, 8))
+    assert all(got[i].n_shared == 0 for i in (3, 4, 5, 8))
+    # copies of a short text go like those of a long one
+    assert [(got[i].n_shared, got[i].n_removed, bytes(got[i].kept)) for i in (6, 7)] == [(4, 0, b"tiny"), (4, 4, b"")]
     assert remove_repeated_chunks(documents([])).collect() == []
 
 

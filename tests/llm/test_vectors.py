@@ -58,6 +58,23 @@ def test_near_duplicates_of_odd_vectors(spark):
     assert near_vectors(table.limit(0)).collect() == []
 
 
+def test_links_across_lists_count_on_both_sides(spark, monkeypatch):
+    monkeypatch.setattr("tableforge.llm.near_vectors.ROWS_PER_CELL", 100)
+    draw = np.random.default_rng(5)
+    spread = 0.9 ** np.arange(32)
+    centres = draw.normal(size=(300, 32)) * spread
+    points = np.repeat(centres, 5, axis=0) + draw.normal(size=(1500, 32)) * spread * 0.25
+    rows = [(i, p.tolist(), i % 2) for i, p in enumerate(points)]
+    want = expected(rows)
+    assert sum(n for n, *_ in want.values()) > 1000
+    found = near_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")).collect()
+    got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in found}
+    assert sum(got[i] == want[i] for i in want) >= 0.99 * len(want)
+    # no link counts for one of its ends alone
+    pairs = [i for i in want if want[i][0] == 1]
+    assert sum(n for n, *_ in got.values()) % 2 == 0 and len(pairs) > 50
+
+
 @pytest.mark.parametrize("size", ["sf0.1", "odd"])
 def test_top_scores_match_brute_force(spark, sf01, size):
     folder = sf01.replace("sf0.01", size)
@@ -72,6 +89,18 @@ def test_top_scores_match_brute_force(spark, sf01, size):
     assert {tuple(r) for r in top_embeddings(spark, folder).collect()} == want
 
 
+def test_top_scores_among_many_groups(spark, monkeypatch):
+    monkeypatch.setattr("tableforge.llm.top_scores.ROWS_PER_CELL", 20)
+    draw = np.random.default_rng(8)
+    matrix = (np.repeat(draw.normal(size=(100, 8)), 30, axis=0) * 200 + draw.normal(size=(3000, 8)) * 20).astype(int)
+    table = spark.createDataFrame([(i, row) for i, row in enumerate(matrix.astype(float).tolist())], "vec_id bigint, embedding array<double>")
+    want = set()
+    for query in range(0, 3000, 50):
+        scored = sorted((-s, i) for i, s in enumerate((matrix @ matrix[query]).tolist()) if i != query)[:5]
+        want |= {(query, rank, i, -s) for rank, (s, i) in enumerate(scored, 1)}
+    assert {tuple(r) for r in top_scores(table, table.vec_id % 50 == 0).collect()} == want
+
+
 def test_top_scores_ties_and_few_rows(spark):
     rows = [(i, [1.0, 2.0]) for i in range(8)] + [(8, None), (9, [float("inf"), 1.0])]
     table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
