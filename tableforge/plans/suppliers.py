@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from tableforge.functions.text import match_form
 from tableforge.operators.joins import broadcast_if_small
+from tableforge.operators.merge import merge_copies
+from tableforge.operators.similar_text import similar_texts
 from tableforge.session import checkpoint_root
 from tableforge.plans.returns import returns_by_line
 from tableforge.plans.silver import SILVER_SALES_CTE_SQL, valid_sales
@@ -78,6 +80,40 @@ def supplier_name_clusters(spark: SparkSession, folder: str) -> DataFrame:
         "id_proveedor", F.col("component").alias("cluster_id"), "cluster_size")
 
 
+def same_companies(suppliers: DataFrame) -> DataFrame:
+    """(id_proveedor, kept_id): every supplier id with the smallest id of its company.
+
+    Ids are one company when match forms of any of their names are equal or a typing error or two apart, also transitively.
+    """
+    named = suppliers.select("id_proveedor", match_form(F.col("razon_social")).alias("form"))
+    pairs = similar_texts(named, "form").select(F.explode(F.array("a", "b")).alias("form"), F.concat_ws("\n", "a", "b").alias("_group"))
+    groups = named.select("id_proveedor", F.col("form").alias("_group")).unionByName(
+        named.join(pairs, "form").select("id_proveedor", "_group"))
+    return connected_components(groups, "id_proveedor", "_group").withColumnRenamed("component", "kept_id")
+
+
+def merge_duplicate_suppliers(suppliers: DataFrame, articles: DataFrame, out_dir: str) -> DataFrame:
+    """Keep one supplier per company and move its articles there; one row per company with its ids and article count.
+
+    Writes ``kept_ids`` (every id and the one that stands for it), ``suppliers`` (one row per company: each column's first
+    value by id that is not null) and ``articles`` under ``out_dir``.  Articles of unknown suppliers keep their reference.
+    """
+    spark = suppliers.sparkSession
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        table.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        return spark.read.parquet(f"{out_dir}/{name}")
+    kept = stored(same_companies(suppliers), "kept_ids")
+    ids = broadcast_if_small(kept)
+    companies = stored(merge_copies(suppliers.join(ids, "id_proveedor"), "kept_id", "id_proveedor").select(*suppliers.columns), "suppliers")
+    moved = stored(articles.join(ids, "id_proveedor", "left").withColumn(
+        "id_proveedor", F.coalesce("kept_id", "id_proveedor")).select(*articles.columns), "articles")
+    merged = kept.groupBy(F.col("kept_id").alias("id_proveedor")).agg(F.array_sort(F.collect_set("id_proveedor")).alias("merged_ids"))
+    counts = moved.groupBy("id_proveedor").agg(F.count_distinct("art_id").alias("articles"))
+    return companies.select("id_proveedor").join(merged, "id_proveedor").join(counts, "id_proveedor", "left").select(
+        "id_proveedor", "merged_ids", F.coalesce("articles", F.lit(0)).cast("bigint").alias("articles"))
+
+
 # DuckDB reference.
 SUPPLIER_SCORECARD_SQL = f"""WITH {SILVER_SALES_CTE_SQL},
 s AS (SELECT id_proveedor, max(calificacion_calidad) AS calificacion_calidad, max(tiempo_repo_dias) AS tiempo_repo_dias
