@@ -1,6 +1,6 @@
 """Approximate aggregates for profiling and reporting at scale.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles
+Distinct counts use HyperLogLog sketches and quantiles
 use the Greenwald-Khanna sketch behind ``percentile_approx``: both are
 mergeable partial aggregates, so no exact distinct set or sort is built.
 The top-article report counts lines per article exactly, because the article
@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from tableforge.plans.silver import valid_sales
 from tableforge.sources.retail import RETAIL_TABLES, read_table
 
-# Relative standard deviation of the HyperLogLog++ sketches: per-group estimates use the finer
-# sketch (2^16 registers) so that small groups rarely lose a value to a register collision.
+# Relative standard deviation of the sketches of whole columns.
 DISTINCT_RSD = 0.01
-GROUP_DISTINCT_RSD = 0.005
+# Sketches of groups have 2^14 registers, a standard error under 1%; those of small groups list their values instead,
+# so they take little room and rarely miss one.
+GROUP_SKETCH_BITS = 14
 # Accuracy of the quantile sketch: rank error at most 1/accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -29,7 +30,7 @@ def approx_distinct_members_per_store(spark: SparkSession, folder: str) -> DataF
     """Estimated distinct buying members per store and month."""
     return (valid_sales(spark, folder).withColumn("month", F.trunc("fec_trans", "month"))
             .groupBy("id_tienda", "month")
-            .agg(F.approx_count_distinct("id_miembro", GROUP_DISTINCT_RSD).cast("double").alias("members_estimate")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("id_miembro", F.lit(GROUP_SKETCH_BITS))).cast("double").alias("members_estimate")))
 
 
 def approx_visit_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
