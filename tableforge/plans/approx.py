@@ -1,8 +1,8 @@
 """Approximate aggregates for profiling and reporting at scale.
 
-Distinct counts use HyperLogLog sketches and quantiles
-use the Greenwald-Khanna sketch behind ``percentile_approx``: both are
-mergeable partial aggregates, so no exact distinct set or sort is built.
+Distinct counts use HyperLogLog sketches and quantiles use the Greenwald-Khanna
+sketch behind ``percentile_approx``: both are mergeable partial aggregates, so
+no exact distinct set or sort is built.
 The top-article report counts lines per article exactly, because the article
 domain is a bounded dimension and the partial counts combine map-side.
 """
