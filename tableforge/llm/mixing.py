@@ -5,8 +5,8 @@ until its margins meet the target shares of all three at once, within what each
 part taken of a cell is the probability with which its documents are drawn.  Only the table of
 totals, one row for each combination of categories that occurs, reaches the driver.
 
-Topics are clusters of hashed word profiles, fitted on a bounded sample and assigned to every
-whole text in the pass that counts its tokens.
+Topics are clusters of hashed word profiles.  Word weights and cluster centres are fitted on every
+text, each task adding up its own share; sums of whole numbers make them the same for any partitioning.
 """
 
 from __future__ import annotations
@@ -18,20 +18,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableforge.llm.samples import sample_texts
 from tableforge.llm.staging import staged
 from tableforge.llm.text_arrays import SpanHash, lower_ascii, text_blocks, word_spans
-from tableforge.llm.vector_cells import distances, k_means
+from tableforge.llm.vector_cells import distances
+from tableforge.llm.whole_vectors import summed_by_slot
 from tableforge.operators.joins import broadcast_if_small
 from tableforge.sources.retail import read_table
 
 MARGINS = ("source", "lang", "topic")
 TOPICS = 8
-TOPIC_SAMPLE = 2000
+TOPIC_ROUNDS = 8
 FLATTENING = 0.7
 BUDGET = 0.8
 OTHER = "(other)"
 PROFILE = 256
+# weighted profiles have length 1; in these units their sums are exact
+UNIT = 1 << 24
 
 _WORDS = SpanHash(51)
 
@@ -45,16 +47,50 @@ def _profiles(column: pa.Array) -> Iterator[np.ndarray]:
         yield np.bincount(texts * PROFILE + buckets, minlength=(len(offsets) - 1) * PROFILE).reshape(-1, PROFILE)
 
 
-def fit_topics(docs: DataFrame, topics: int = TOPICS, rows: int = TOPIC_SAMPLE) -> tuple[np.ndarray, np.ndarray]:
-    """(bucket weights, centres) from at most ``rows`` texts, the same ones for the same table."""
+def _word_profiles(docs: DataFrame) -> DataFrame:
+    """(key, profile) of every text with words; equal texts have equal keys."""
     def profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(
-                [row for block in _profiles(batch.column("text")) for row in block.astype(np.int32)], pa.list_(pa.int32()))], names=["profile"])
-    found = sample_texts(docs, rows).mapInArrow(profiles, "profile array<int>").toArrow().column("profile").to_pylist()
-    counts = np.array(found, float).reshape(-1, PROFILE)
-    weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0)))
-    return weights, k_means(_weighted(counts, weights), topics) if len(counts) else np.zeros((1, PROFILE))
+            first = 0
+            for counts in _profiles(batch.column("text")):
+                filled = np.flatnonzero(counts.any(1))
+                ends = pa.array(np.arange(len(filled) + 1, dtype=np.int32) * PROFILE)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("key").take(pa.array(first + filled)),
+                     pa.ListArray.from_arrays(ends, pa.array(counts[filled].astype(np.int32).ravel()))], names=["key", "profile"])
+                first += len(counts)
+    return docs.where("text IS NOT NULL").select(F.xxhash64("text").alias("key"), "text").mapInArrow(profiles, "key bigint, profile array<int>")
+
+
+def _counts(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, PROFILE)
+
+
+def fit_topics(docs: DataFrame, topics: int = TOPICS, rounds: int = TOPIC_ROUNDS) -> tuple[np.ndarray, np.ndarray]:
+    """(bucket weights, centres) fitted on all texts with words; the first centres are the texts with the smallest hashes."""
+    profiles = staged(_word_profiles(docs), "word-profiles")
+
+    def occurrences(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        return np.zeros(len(batch), np.int64), (_counts(batch.column("profile")) > 0).astype(np.int64)
+
+    found, texts = summed_by_slot(profiles, 1, PROFILE, occurrences)
+    weights = np.log((1 + texts[0]) / (1 + found[0]))
+    # one key per topic
+    keys = [row.key for row in profiles.select("key").distinct().orderBy("key").limit(topics).collect()]
+    if not keys:
+        return weights, np.zeros((1, PROFILE))
+    first = profiles.where(F.col("key").isin(keys)).groupBy("key").agg(F.min("profile").alias("profile")).orderBy("key").toArrow()
+    centres = _weighted(_counts(first.column("profile")), weights)
+
+    def members(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        points = _weighted(_counts(batch.column("profile")), weights)
+        return distances(points, centres).argmin(1), np.rint(points * UNIT).astype(np.int64)
+
+    for _ in range(rounds):
+        sums, sizes = summed_by_slot(profiles, len(centres), PROFILE, members)
+        centres = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None] / UNIT, centres)
+    return weights, centres
 
 
 def _weighted(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:

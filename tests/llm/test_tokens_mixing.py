@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tableforge.llm.mixing import affordable, mix, mix_by_topic, rake
+from tableforge.llm.mixing import PROFILE, _profiles, affordable, fit_topics, mix, mix_by_topic, rake
 from tableforge.llm.tokens import decode, encode, read_model
 from tableforge.sources.retail import read_table
 
@@ -65,6 +66,17 @@ def test_each_of_many_sources_has_its_own_share(spark):
     assert np.allclose(got, affordable(tokens, tokens ** 0.7, 0.8 * tokens.sum()) / tokens, atol=1e-6)
 
 
+def test_topics_are_fitted_on_every_text(spark, documents):
+    # word lists made up for the test
+    texts = [f"word{i} word{i % 7} {'rare' if i % 50 == 0 else 'common'}" for i in range(3000)] + [None, "", " "]
+    docs = documents(list(enumerate(texts)))
+    weights, centres = fit_topics(docs)
+    counts = np.concatenate(list(_profiles(pa.array(texts[:3000]))))
+    assert np.allclose(weights, np.log(3001 / (1 + (counts > 0).sum(0)))) and centres.shape == (8, PROFILE)
+    again = fit_topics(docs.repartition(5))
+    assert (again[0] == weights).all() and (again[1] == centres).all()
+
+
 def test_mixing_odd_tables(spark, odd):
     docs = read_table(spark, odd, "documents")
     rows = mix_by_topic(docs).collect()
