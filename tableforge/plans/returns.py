@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableforge.operators.joins import broadcast_if_small, key_set
+from tableforge.operators.merge import merge_copies
 from tableforge.plans.silver import (MERGED_SALES_SQL, SALES_COLUMNS, SILVER_SALES_CTE_SQL, article_facts,
-                                     merged_sales, valid_sales)
+                                     valid_sales)
 from tableforge.session import run_folder
 from tableforge.sources.retail import ARTICLES, RETURNS, SALES, read_table
 
@@ -22,7 +23,7 @@ from tableforge.sources.retail import ARTICLES, RETURNS, SALES, read_table
 def origin_sales(sales: DataFrame, returns: DataFrame) -> DataFrame:
     """Merged sales lines that at least one return names as its origin."""
     referenced = key_set(returns, "id_trans_origen", alias="id_trans", bound=returns.count())
-    return merged_sales(sales.select(*SALES_COLUMNS).join(referenced, "id_trans", "left_semi"))
+    return merge_copies(sales.select(*SALES_COLUMNS).join(referenced, "id_trans", "left_semi"), "id_trans", "ts_ingesta", count_col="n_copies")
 
 
 def return_integrity_issues(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tableforge.operators.audit import duplicate_keys, orphan_references
-from tableforge.operators.merge import merge_copies
+from tableforge.operators.merge import merge_copies, merge_repeated
 
 
 def _skewed(spark, n=30000):
@@ -37,3 +37,14 @@ def test_audits_with_hot_values(spark):
     parents = spark.range(50).select(F.col("id").alias("k"))
     orphans = orphan_references(df, "t", "k", parents, "p", "k").first()
     assert orphans["rows"] == 30000 and orphans["orphan_rows"] == 30000 - 10000
+
+
+def test_lone_rows_are_not_shuffled_to_be_merged(spark):
+    # made-up lines: a hot key, two null keys, a pair, and 20,000 keys of one row
+    df = _skewed(spark).union(spark.createDataFrame([(None, 5, 1), (None, 4, None), (101, 0, 8)], "k long, ts long, v long"))
+    want, got = merge_copies(df, "k", "ts", count_col="n"), merge_repeated(df, "k", "ts", "n")
+    assert got.schema.simpleString() == want.schema.simpleString()
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    lone = plan.split("Union")[1].split("Aggregate")[0]
+    assert "BroadcastHashJoin" in lone and "hashpartitioning" not in lone
