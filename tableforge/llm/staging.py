@@ -2,13 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from tableforge.session import staged
 
-from tableforge.session import run_folder
-
-
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet under the session's shared checkpoint folder and read it back."""
-    path = run_folder(df.sparkSession, name)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["staged"]
