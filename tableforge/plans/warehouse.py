@@ -21,7 +21,7 @@ from tableforge.plans.inventory import stockout_rates
 from tableforge.plans.members import rfm_scores
 from tableforge.plans.sales_analytics import daily_store_sales, monthly_category_sales
 from tableforge.plans.silver import SALES_COLUMNS, SILVER_COLUMNS, classified_sales, silver_articles_from, to_silver
-from tableforge.session import checkpoint_root, run_folder
+from tableforge.session import checkpoint_root, run_folder, staged
 from tableforge.sources.layers import LayeredTables, months
 from tableforge.sources.retail import (ARTICLES, MEMBERS, PRIMARY_KEYS, RETAIL_TABLES, RETURNS, SALES, STOCK, STORES, SUPPLIERS,
                                        read_retail)
@@ -63,8 +63,8 @@ def _refresh_sales(tables: LayeredTables, arrived: Mapping[str, DataFrame]) -> s
     if not first:
         touched = touched_lines(tables, arrived)
         lines = lines.join(touched, "id_trans", "left_semi")
-    checked = to_silver(classified_sales(lines.select(*SALES_COLUMNS), *(tables.read(BRONZE, name) for name in (MEMBERS, STORES, ARTICLES))),
-                        "reasons").select(*SILVER_COLUMNS, "reasons").checkpoint()
+    checked = staged(to_silver(classified_sales(lines.select(*SALES_COLUMNS), *(tables.read(BRONZE, name) for name in (MEMBERS, STORES, ARTICLES))),
+                               "reasons").select(*SILVER_COLUMNS, "reasons"), "checked-sales")
     valid = checked.where(F.size("reasons") == 0).drop("reasons")
     rejected = checked.where(F.size("reasons") > 0).select("id_trans", "reasons")
     changed = None
@@ -94,7 +94,7 @@ def _refresh_returns(tables: LayeredTables) -> None:
     """Returns of lines that are not in silver sales wait in quarantine."""
     returns = tables.read(BRONZE, RETURNS)
     sold = tables.read(SILVER, SALES).select(F.col("id_trans").alias("id_trans_origen"), F.lit(True).alias("_sold"))
-    checked = returns.join(sold, "id_trans_origen", "left").select(*returns.columns, "_sold").checkpoint()
+    checked = staged(returns.join(sold, "id_trans_origen", "left").select(*returns.columns, "_sold"), "checked-returns")
     _replace(tables, SILVER, RETURNS, checked.where("_sold").drop("_sold"))
     _replace(tables, QUARANTINE, RETURNS, checked.where("_sold IS NULL").select(
         "id_devolucion", F.array(F.lit("sale_not_valid")).alias("reasons")).distinct())
