@@ -99,3 +99,10 @@ def test_failed_table_is_recorded_and_later_entries_run(spark, scratch):
     assert report == {"first": "failed", "second": "loaded", "third": "skipped"}
     with pytest.raises(SystemExit):
         database.assert_loads_ok(database.load_manifest(spark, [("first", 10, 1)], sources.get, target))
+
+
+def test_csv_files_hold_a_bounded_number_of_rows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(files, "ROWS_PER_CSV_FILE", 10)
+    files.write_csv(spark.range(0, 95, 1, 1), f"{scratch}/t.csv")
+    back = files.read_csv(spark, f"{scratch}/t.csv", spark.range(1).schema)
+    assert len(back.inputFiles()) == 10 and sorted(r.id for r in back.collect()) == list(range(95))
