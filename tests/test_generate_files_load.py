@@ -106,3 +106,12 @@ def test_csv_files_hold_a_bounded_number_of_rows(spark, scratch, monkeypatch):
     files.write_csv(spark.range(0, 95, 1, 1), f"{scratch}/t.csv")
     back = files.read_csv(spark, f"{scratch}/t.csv", spark.range(1).schema)
     assert len(back.inputFiles()) == 10 and sorted(r.id for r in back.collect()) == list(range(95))
+
+
+def test_round_trip_over_many_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr(files, "ROWS_PER_CSV_FILE", 7)
+    # a value with a line break, made up for the test
+    df = spark.range(0, 50, 1, 1).select("id", F.concat(F.lit('a "b",\n'), "id").alias("text"))
+    row = files.csv_round_trip(spark, df, "t", f"{scratch}/t").first()
+    assert (row.rows_written, row.rows_read, row.mismatched_rows) == (50, 50, 0)
+    assert len(files.read_csv(spark, f"{scratch}/t", df.schema).inputFiles()) == 8
