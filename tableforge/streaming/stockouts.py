@@ -1,7 +1,7 @@
 """Alerts for long stock-outs, raised while stock snapshots stream in.
 
-The state of an (article, store) holds its recent snapshots, one per day.  Whenever more arrive, the long
-runs before and after are compared and only the differences are written: alerts raised, and alerts taken
+The state of an article holds its recent snapshots, one per store and day: handing over a state costs far more than a
+snapshot, and an article has many stores.  Whenever more arrive, the long runs of those stores before and after are compared and only the differences are written: alerts raised, and alerts taken
 back because a later count of the same day found stock after all.  Days that can no longer change leave
 the state.  Each micro-batch replaces its own earlier attempt, so a restart neither loses nor repeats alerts.
 """
@@ -46,37 +46,48 @@ def long_runs(snapshots: Snapshots) -> dict[int, tuple[int, int | None]]:
     return found
 
 
+def _whole(column: pd.Series) -> list[int | None]:
+    """Whole numbers, which arrive as floats beside nulls."""
+    return [None if value is None or value != value else int(value) for value in column.tolist()]
+
+
 def _follow(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    settled, kept = (state.get[0], json.loads(state.get[1])) if state.exists else (0, [])
-    snapshots: Snapshots = {day: tuple(rest) for day, *rest in kept}
-    before = long_runs(snapshots)
+    kept = json.loads(state.get[0]) if state.exists else []
+    stores: dict[int | None, tuple[int, Snapshots]] = {
+        store: (settled, {day: tuple(rest) for day, *rest in days}) for store, settled, days in kept}
+    before = {}
     for frame in frames:
-        values = (frame[c].astype("Int64").astype(object).where(frame[c].notna(), None)
-                  for c in ("id_snapshot", "stock_fisico", "stock_transito"))
-        for date, *row in zip(frame["fec_snapshot"], *values):
+        values = (_whole(frame[c]) for c in ("id_tienda", "id_snapshot", "stock_fisico", "stock_transito"))
+        for date, store, *row in zip(frame["fec_snapshot"], *values):
+            settled, snapshots = stores.setdefault(store, (0, {}))
+            if store not in before:
+                before[store] = long_runs(snapshots)
             day = date.toordinal()
             if day > settled and (day not in snapshots or snapshots[day][0] < row[0]):
-                snapshots[day] = tuple(None if v is None else int(v) for v in row)
-    after = long_runs(snapshots)
-    changes = [(start, *alert, True) for start, alert in after.items() if before.get(start) != alert]
-    changes += [(start, *before[start], False) for start in before.keys() - after.keys()]
-    # no run reaches across a day with stock, so everything up to the last settled one can go
-    stocked = [day for day, (_, on_hand, _) in snapshots.items() if on_hand != 0 and day <= max(snapshots) - LATE_DAYS]
-    settled = max([settled, *stocked])
-    state.update((settled, json.dumps([(day, *row) for day, row in snapshots.items() if day > settled])))
-    date = datetime.date.fromordinal
+                snapshots[day] = tuple(row)
+    changes, date = [], datetime.date.fromordinal
+    for store, earlier in before.items():
+        settled, snapshots = stores[store]
+        after = long_runs(snapshots)
+        changes += [(*key, store, date(start), date(day), transit, True)
+                    for start, (day, transit) in after.items() if earlier.get(start) != (day, transit)]
+        changes += [(*key, store, date(start), date(earlier[start][0]), earlier[start][1], False) for start in earlier.keys() - after.keys()]
+        # no run reaches across a day with stock, so everything up to the last settled one can go
+        newest = max(snapshots, default=0)
+        settled = max([settled, *(day for day, (_, on_hand, _) in snapshots.items() if on_hand != 0 and day <= newest - LATE_DAYS)])
+        stores[store] = settled, {day: row for day, row in snapshots.items() if day > settled}
+    state.update((json.dumps([(store, settled, [(day, *row) for day, row in days.items()]) for store, (settled, days) in stores.items()]),))
     if changes:
-        yield pd.DataFrame([(*key, date(start), date(day), transit, raised) for start, day, transit, raised in changes],
-                           columns=["art_id", "id_tienda", "start_date", "alert_date", "stock_transito", "raised"]).astype(
-                               {"stock_transito": "Int64"})
+        yield pd.DataFrame(changes, columns=["art_id", "id_tienda", "start_date", "alert_date", "stock_transito", "raised"]).astype(
+            {"id_tienda": "Int64", "stock_transito": "Int64"})
 
 
 def follow_stockouts(spark: SparkSession, source: str, out_dir: str, max_files: int | None = None) -> DataFrame:
     """Stream the snapshots at ``source``; the alerts that stand: one per run of at least ``LONG_DAYS`` days without stock."""
     stream = file_stream(spark, source, SCHEMAS[STOCK], max_files).where("fec_snapshot IS NOT NULL AND id_snapshot IS NOT NULL")
     events = stream.select("art_id", "id_tienda", "id_snapshot", "fec_snapshot", "stock_fisico", "stock_transito").groupBy(
-        "art_id", "id_tienda").applyInPandasWithState(
-            _follow, _EVENTS, "settled bigint, snapshots string", "append", GroupStateTimeout.NoTimeout)
+        "art_id").applyInPandasWithState(
+            _follow, _EVENTS, "stores string", "append", GroupStateTimeout.NoTimeout)
     run_available(events, f"{out_dir}/_checkpoint", lambda batch, number: write_batch(batch, f"{out_dir}/events", number))
     return standing_alerts(spark.read.parquet(f"{out_dir}/events"))
 

@@ -80,3 +80,14 @@ def test_alerts_survive_restarts_recounts_and_late_days(spark, scratch):
     # a second run gives its own alert, also after old days have left the state
     assert arrive("c", [(1, 8, 18, 3)] + [(1, d, 100 + d, 0) for d in range(60, 66)]) == [(1, 0, 4, 14), (1, 60, 64, 164), (2, 0, 4, 24)]
     assert arrive("d", [(1, 66, 166, 0)]) == [(1, 0, 4, 14), (1, 60, 64, 164), (2, 0, 4, 24)]
+
+
+def test_stores_of_an_article_share_a_state(spark, scratch):
+    first = datetime.date(2024, 1, 1)
+    rows = [(100 * store + day, article, store, first + datetime.timedelta(day), 0 if day >= store else 9, None if store == 2 else day, 0, 0, 0)
+            for article in (1, 2) for store in range(6) for day in range(8)]
+    spark.createDataFrame(rows, SCHEMAS[STOCK]).write.parquet(f"{scratch}/landing")
+    found = stockouts.follow_stockouts(spark, f"{scratch}/landing", f"{scratch}/out").collect()
+    assert sorted((r.art_id, r.id_tienda, (r.start_date - first).days, r.stock_transito) for r in found) == [
+        (article, store, store, None if store == 2 else store + 4) for article in (1, 2) for store in range(4)]
+    assert spark.read.format("statestore").load(f"{scratch}/out/_checkpoint").count() == 2
