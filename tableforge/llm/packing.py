@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +54,11 @@ class Encoder:
 
     def __init__(self, tokenizer: str):
         self._tokenizer = Tokenizer.from_str(tokenizer)
+        letters = "abcdefghijklmnopqrstuvwxyz"
+        before = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        kept = before[0].normalize_str(letters) if before[0] else letters
+        # whether lower-case letters reach the model as they are
+        self._as_they_are = (before[1].pre_tokenize_str(kept) if before[1] else [(kept, (0, 26))]) == [(letters, (0, 26))]
         self._hash = SpanHash(29)
         self._forget()
 
@@ -61,13 +66,26 @@ class Encoder:
         self._keys, self._starts, self._sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self._ids = np.zeros(0, np.uint32)
 
+    def _ids_of(self, runs: list[str]) -> list[list[int]]:
+        """The ids of each run; those of lower-case letters alone need only the tokenizer's model."""
+        plain = [self._as_they_are and run.isascii() and run.isalpha() and run.islower() for run in runs]
+        tokenize = self._tokenizer.model.tokenize
+        ids = [[token.id for token in tokenize(run)] if alone else [] for run, alone in zip(runs, plain)]
+        others = [i for i, alone in enumerate(plain) if not alone]
+        if others:
+            found = self._tokenizer.encode_batch([[runs[i] for i in others]], is_pretokenized=True, add_special_tokens=False)[0]
+            for word, token in zip(found.word_ids, found.ids):
+                ids[others[word]].append(token)
+        return ids
+
     def _learn(self, keys: np.ndarray, runs: list[str]) -> None:
-        found = self._tokenizer.encode_batch([runs], is_pretokenized=True, add_special_tokens=False)[0]
-        sizes = np.bincount(np.array(found.word_ids, np.int64), minlength=len(runs))
+        found = self._ids_of(runs)
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
         starts = len(self._ids) + np.cumsum(sizes) - sizes
-        self._ids = np.concatenate([self._ids, np.array(found.ids, np.uint32)])
+        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum())])
         keys = np.concatenate([self._keys, keys])
-        order = np.argsort(keys)
+        # both parts are sorted, which a stable sort merges in one pass
+        order = np.argsort(keys, kind="stable")
         self._keys = keys[order]
         self._starts, self._sizes = (np.concatenate(both)[order] for both in ((self._starts, starts), (self._sizes, sizes)))
 
@@ -89,15 +107,22 @@ class Encoder:
         if b"<|" not in data.tobytes():
             # a letter before a combining mark keeps its case, as both may be one character
             data = np.where(np.append(data[1:], 0) < 128, lower_ascii(data), data)
-        keys = self._hash.spans(self._hash.prefix(data), starts, ends)
+        # most runs of a block repeat others of it: each distinct one is looked up once
+        coded = pa.array(self._hash.spans(self._hash.prefix(data), starts, ends)).dictionary_encode()
+        order = np.argsort(coded.dictionary.to_numpy())
+        keys, place = coded.dictionary.to_numpy()[order], np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        which = place[coded.indices.to_numpy()]
         fresh = np.flatnonzero(~self._known(keys))
         if len(fresh):
             if len(self._ids) > REMEMBERED_IDS:
                 self._forget()
                 fresh = np.arange(len(keys))
-            new, at = np.unique(keys[fresh], return_index=True)
-            self._learn(new, [data[starts[i]:ends[i]].tobytes().decode() for i in fresh[at]])
-        run = np.searchsorted(self._keys, keys)
+            at = np.zeros(len(keys), np.int64)
+            at[which] = np.arange(len(which))
+            whole = data.tobytes()
+            self._learn(keys[fresh], [whole[start:end].decode() for start, end in zip(starts[at[fresh]].tolist(), ends[at[fresh]].tolist())])
+        run = np.searchsorted(self._keys, keys)[which]
         sizes = self._sizes[run]
         before = np.concatenate([[0], np.cumsum(sizes)])
         ids = self._ids[np.repeat(self._starts[run] - before[:-1], sizes) + np.arange(before[-1])]

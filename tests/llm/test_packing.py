@@ -76,6 +76,31 @@ def test_long_texts_encode_as_a_whole(tokenizer, special):
     assert sizes.tolist() == [len(ids)]
 
 
+def test_plain_words_take_only_the_model(tokenizer):
+    class Recorded:
+        """Passes everything on to a tokenizer and keeps the runs that it encodes itself."""
+        runs = []
+
+        def __init__(self, own):
+            self._own = own
+
+        def __getattr__(self, name):
+            return getattr(self._own, name)
+
+        def encode_batch(self, inputs, **options):
+            self.runs += inputs[0]
+            return self._own.encode_batch(inputs, **options)
+
+    text = "Plain words, café au lait: it's 2024 zzyzx unbelievable WORDS plain " * 3
+    own = Tokenizer.from_str(tokenizer)
+    encoder = Encoder(tokenizer)
+    encoder._tokenizer = Recorded(own)
+    data = np.frombuffer(text.encode(), np.uint8)
+    ids, _ = encoder.encode(data, np.array([0, len(data)]))
+    assert ids.tolist() == own.encode(text, add_special_tokens=False).ids
+    assert sorted(Recorded.runs) == [",", "2024", ":", "café", "it's"]
+
+
 def test_copies_and_topics_stay_together(spark, documents, tokenizer):
     topics = ["iron steel furnace ore", "violin cello concert score", "rain cloud storm wind"]
     draw = np.random.default_rng(2)
