@@ -1,14 +1,15 @@
 """Find keys and references in tables that declare none.
 
 Keys are searched level by level over sets of columns.  A set is looked at only if no smaller set within it is a key,
-and counted exactly only if sketches leave it a chance: one pass per level estimates the distinct combinations of
-all sets together.
+and counted exactly only if a slice of its combinations leaves it a chance.  One pass per level looks at the slices of
+all sets together; they hold about as many rows for a long table as for a short one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from itertools import combinations
+from math import sqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +17,9 @@ from pyspark.sql import types as T
 
 KEY_SHARE, REFERENCE_SHARE = 0.999, 0.99
 KEY_COLUMNS = 3
-# sketches of 2^13 registers err by about one percent; a set may fall short by four times that
-SKETCH_BITS, SKETCH_MARGIN = 13, 0.04
+SLICE_ROWS = 1 << 17
+# a set is ruled out when chance would need to lead this many standard deviations astray
+DEVIATIONS = 8
 SETS_PER_PASS = 64
 FOUND = "kind string, table_name string, column_names string, parent_table string, parent_column string, share double"
 
@@ -27,13 +29,27 @@ def _combined(columns: tuple[str, ...], salt: int = 0) -> F.Column:
     return F.xxhash64(F.lit(salt), *columns)
 
 
-def _promising(df: DataFrame, sets: list[tuple[str, ...]], least: float) -> list[tuple[str, ...]]:
-    """The sets of columns whose estimated number of combinations may reach ``least``."""
+def _promising(df: DataFrame, sets: list[tuple[str, ...]], rows: int, share: float) -> list[tuple[str, ...]]:
+    """The sets of columns whose distinct combinations may number at least ``share`` of the ``rows``.
+
+    Looks at every row, but counts only the combinations whose hash falls into a slice.  A key has few combinations that
+    repeat and many in all, so a slice of it does as well, however often a single combination repeats.
+    """
+    parts = max(1, rows // SLICE_ROWS)
+    last = (1 << 64) // parts - (1 << 63) - 1
+    expected, repeated = rows / parts, (1 - share) * rows / parts
+    fewest = share * expected - DEVIATIONS * sqrt(expected)
+    most = repeated + DEVIATIONS * (sqrt(repeated) + 1)
     kept = []
     for start in range(0, len(sets), SETS_PER_PASS):
         some = sets[start:start + SETS_PER_PASS]
-        counts = df.agg(*(F.hll_sketch_estimate(F.hll_sketch_agg(_combined(s), F.lit(SKETCH_BITS))) for s in some)).first()
-        kept += [s for s, count in zip(some, counts) if count >= least * (1 - SKETCH_MARGIN)]
+        # each column is hashed once for all sets that hold it
+        hashed = df.select(*(F.xxhash64(c).alias(c) for c in sorted({c for columns in some for c in columns})))
+        slices = hashed.select(F.posexplode(F.array(*map(_combined, some))).alias("set", "hash")).where(F.col("hash") <= last)
+        found = slices.groupBy("set", "hash").count().groupBy("set").agg(
+            F.count(F.lit(1)).alias("all"), F.count_if(F.col("count") > 1).alias("again")).collect()
+        counts = {row["set"]: (row["all"], row["again"]) for row in found}
+        kept += [s for i, s in enumerate(some) if (own := counts.get(i, (0, 0)))[0] >= fewest and own[1] <= most]
     return kept
 
 
@@ -59,7 +75,7 @@ def find_keys(df: DataFrame, share: float = KEY_SHARE, most_columns: int = KEY_C
     keys: dict[tuple[str, ...], float] = {}
     for size in range(1, most_columns + 1) if rows else ():
         sets = [s for s in combinations(columns, size) if not any(set(key) <= set(s) for key in keys)]
-        counts = _counted(df, _promising(df, sets, share * rows))
+        counts = _counted(df, _promising(df, sets, rows, share))
         keys |= {columns: count / rows for columns, count in counts.items() if count >= share * rows}
     return keys
 

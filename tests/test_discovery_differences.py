@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from tableforge.operators import discovery
 from tableforge.operators.differences import row_differences
 from tableforge.operators.discovery import discover, find_keys
 from tableforge.plans import audits, outliers
@@ -42,6 +43,16 @@ def test_declared_keys_and_references_are_found(spark, sf01):
     assert references >= {(k.child_table, k.child_column, k.parent_table, k.parent_column) for k in FOREIGN_KEYS}
 
 
+def test_only_keys_are_counted_exactly_in_a_long_table(spark, monkeypatch):
+    counted, exact = [], discovery._counted
+    monkeypatch.setattr(discovery, "_counted", lambda df, sets: counted.extend(sets) or exact(df, sets))
+    row = F.col("id")
+    table = spark.range(600_000).select(
+        "id", F.when(row < 500, 0).otherwise(row).alias("one_value_repeats"), F.floor(row * 0.98).alias("nearly_a_key"))
+    assert find_keys(table) == {("id",): 1.0, ("one_value_repeats",): 599_501 / 600_000}
+    assert counted == [("id",), ("one_value_repeats",)]
+
+
 def test_tables_without_rows_have_no_candidates(spark):
     empty = spark.createDataFrame([], "a bigint, b string")
     assert discover({"one": empty, "two": empty}).collect() == []
