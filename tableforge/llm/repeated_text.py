@@ -12,9 +12,11 @@ eighty has to be compared:
 3. The remaining stretches hold the ends of repeated regions.  Their suffixes,
    starting at the anchor, are range-partitioned by leading bytes with sampled
    splitters.  Each bucket sorts its suffixes by multikey quicksort and compares the
-   passages of suffixes that share an anchor string.  Where such a group runs across
-   a boundary between buckets, the passages it has not yet found repeated are compared
-   across buckets by digest.
+   passages of suffixes that share an anchor string.
+4. Where such a group runs across a boundary between buckets, a passage can only occur
+   beyond it if the suffix at the boundary goes on like the passage does.  These passages
+   are sorted and compared once more by the bytes before their anchor, and the few that
+   could again occur beyond a boundary are compared by digest.
 
 Large groups are counted before they are shuffled, and split between buckets.
 """
@@ -116,38 +118,45 @@ def _repeated(low: np.ndarray, high: np.ndarray) -> np.ndarray:
     return out
 
 
-def _blocks(right: list[bytes], size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Sort the suffixes of a bucket and yield (members, whether each one's group may go on elsewhere).
+def _blocks(texts: list[bytes], size: int) -> Iterator[tuple[np.ndarray, bool]]:
+    """Sort the suffixes of a bucket by ``texts`` and yield (members, whether their group may go on elsewhere).
 
-    A block holds whole groups of one anchor string; a group over ``size`` is split.  The first and last
-    group of the bucket may go on in its neighbours.
+    A block holds whole groups of one anchor string, or one group or part of it that may go on: the first and the
+    last of the bucket, and those over ``size``, which are split.
     """
-    tokens = np.frombuffer(b"".join(suffix[:ANCHOR_BYTES] for suffix in right), ">u8").reshape(len(right), -1)
+    tokens = np.frombuffer(b"".join(text[:ANCHOR_BYTES] for text in texts), ">u8").reshape(len(texts), -1)
     order = multikey_order(tokens)
     ordered = tokens[order]
     cuts = np.flatnonzero((ordered[1:] != ordered[:-1]).any(axis=1)) + 1
     bounds = [0, *cuts.tolist(), len(order)]
-    goes_on = np.zeros(len(order), dtype=bool)
-    goes_on[:bounds[1]] = goes_on[bounds[-2]:] = True
     first = 0
     for begin, end in zip(bounds[:-1], bounds[1:]):
-        if end - first > size and begin > first:
-            yield order[first:begin], goes_on[first:begin]
+        goes_on = begin == 0 or end == len(order) or end - begin > size
+        if begin > first and (goes_on or end - first > size):
+            yield order[first:begin], False
             first = begin
-        if end - begin > size:
-            goes_on[begin:end] = True
-            for first in range(begin, end, size):
-                yield order[first:min(end, first + size)], goes_on[first:min(end, first + size)]
+        if goes_on:
+            group = np.array(sorted(order[begin:end].tolist(), key=texts.__getitem__))
+            for first in range(0, len(group), size):
+                yield group[first:first + size], True
             first = end
     if first < len(order):
-        yield order[first:], goes_on[first:]
+        yield order[first:], False
 
 
-def _compare_bucket(length: int, block: int = 2000):
+def _shared_with_ends(texts: list[bytes], width: int) -> np.ndarray:
+    """How many of its first ``width`` bytes each text shares with the first or the last one, at most."""
+    data = np.frombuffer(b"".join(text[:width].ljust(width, b"\0") for text in texts), np.uint8).reshape(len(texts), width)
+    other = [np.append(data != data[end], np.ones((len(texts), 1), dtype=bool), axis=1) for end in (0, -1)]
+    return np.maximum(*(differs.argmax(axis=1) for differs in other))
+
+
+def _compare_bucket(length: int, backwards: bool = False, block: int = 2000):
     """Compare the passages of the suffixes in one bucket by digest.
 
-    Rows with null digests are runs of passages found repeated here; the others are single passages
-    of groups that may go on in another bucket or block, one row for each distinct one.
+    Rows with nulls at the end are runs of passages found repeated here.  The others may occur in another bucket or
+    block: stretches of passages with the bytes before their anchor reversed, in which order ``backwards`` takes them,
+    or from there single passages with their digests.
     """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches) if (batches := list(batches)) else None
@@ -156,7 +165,11 @@ def _compare_bucket(length: int, block: int = 2000):
         keys, starts = table.column("row").to_numpy(), table.column("start").to_numpy()
         sizes = table.column("passages").to_numpy().astype(np.int64)
         left, right = table.column("left").to_pylist(), table.column("right").to_pylist()
-        for part, goes_on in _blocks(right, block):
+        sorted_by = right
+        if backwards:
+            sorted_by = [after[:ANCHOR_BYTES] + before for before, after in zip(left, right)]
+            left = [before[::-1] for before in left]
+        for part, goes_on in _blocks(sorted_by, block):
             texts = [left[m] + right[m] for m in part]
             data = np.frombuffer(b"".join(texts), np.uint8)
             begins = np.cumsum([0, *map(len, texts)])[:-1]
@@ -165,26 +178,41 @@ def _compare_bucket(length: int, block: int = 2000):
             at = np.repeat(begins, count) + place
             low, high = (hasher.spans(hasher.prefix(data), at, at + length) for hasher in (_FIRST, _SECOND))
             owner = np.repeat(part, count)
-            place += starts[owner]
             hit = np.flatnonzero(_repeated(low, high))
             if len(hit):
-                gap = (np.diff(hit) > 1) | (np.diff(owner[hit]) != 0)
-                first, last = hit[np.append(True, gap)], hit[np.append(gap, True)]
-                yield _passages(keys[owner[first]], place[first], last - first + 1, None)
-            more = np.flatnonzero(np.repeat(goes_on, count))
-            if len(more):
-                digests = np.stack([low[more], high[more]], axis=1)
-                one = np.unique(digests, axis=0, return_index=True)[1]
-                yield _passages(keys[owner[more[one]]], place[more[one]], np.ones(len(one)), digests[one])
+                first, last = _runs(hit, owner)
+                yield _passages(keys[owner[first]], starts[owner[first]] + place[first], last - first + 1, backwards)
+            if not goes_on:
+                continue
+            # equal passages have equal bytes on either side of the anchor, so those of a boundary too if they lie beyond it
+            before = np.repeat([len(left[m]) for m in part], count) - place
+            needed = ANCHOR_BYTES + before if backwards else length - before
+            more = np.flatnonzero(needed <= np.repeat(_shared_with_ends([sorted_by[m] for m in part], length), count))
+            digests = np.stack([low[more], high[more]], axis=1)
+            one = np.sort(more[np.unique(digests, axis=0, return_index=True)[1]])
+            if backwards:
+                yield _passages(keys[owner[one]], starts[owner[one]] + place[one], np.ones(len(one)), backwards,
+                                low[one].view(np.int64), high[one].view(np.int64))
+            elif len(one):
+                first, last = _runs(one, owner)
+                ends = place[last] + length
+                yield _passages(keys[owner[first]], starts[owner[first]] + place[first], last - first + 1, backwards,
+                                [left[m][begin:][::-1] for m, begin in zip(owner[first], place[first])],
+                                [right[m][:end - len(left[m])] for m, end in zip(owner[first], ends)])
     return compare
 
 
-def _passages(rows: np.ndarray, starts: np.ndarray, counts: np.ndarray, digests: np.ndarray | None) -> pa.RecordBatch:
-    low, high = ((pa.nulls(len(rows), pa.int64()),) * 2 if digests is None
-                 else (pa.array(digests[:, i].copy().view(np.int64)) for i in (0, 1)))
-    return pa.RecordBatch.from_arrays([pa.array(rows), pa.array(starts.astype(np.int32)),
-                                       pa.array(counts.astype(np.int32)), low, high],
-                                      names=["row", "start", "passages", "low", "high"])
+def _runs(chosen: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last of each run of neighbours with one owner among the ``chosen`` passages."""
+    gap = (np.diff(chosen) > 1) | (np.diff(owner[chosen]) != 0)
+    return chosen[np.append(True, gap)], chosen[np.append(gap, True)]
+
+
+def _passages(rows: np.ndarray, starts: np.ndarray, counts: np.ndarray, backwards: bool, *more) -> pa.RecordBatch:
+    kind, names = (pa.int64(), ["low", "high"]) if backwards else (pa.binary(), ["left", "right"])
+    return pa.RecordBatch.from_arrays([pa.array(rows), pa.array(starts.astype(np.int32)), pa.array(counts.astype(np.int32)),
+                                       *([pa.array(column, kind) for column in more] or [pa.nulls(len(rows), kind)] * 2)],
+                                      names=["row", "start", "passages", *names])
 
 
 def _suffixes(length: int):
@@ -227,13 +255,17 @@ def repeated_passages(texts: DataFrame, length: int = PASSAGE_BYTES, bucket: int
                    "edges-by-text")
     once = texts.select("row", "text").join(broadcast_if_small(lists), "row")
     edges = staged(once.mapInArrow(_suffixes(length), "row bigint, start int, passages int, left binary, right binary"), "edges")
-    buckets = edges.count() // bucket + 1
-    compared = staged(edges.repartitionByRange(buckets, "right", "left").mapInArrow(
-        _compare_bucket(length), "row bigint, start int, passages int, low bigint, high bigint"), "compared")
-    across = compared.where("low IS NOT NULL")
+    compared = staged(edges.repartitionByRange(edges.count() // bucket + 1, "right", "left").mapInArrow(
+        _compare_bucket(length), "row bigint, start int, passages int, left binary, right binary"), "compared")
+    going_on = compared.where("left IS NOT NULL")
+    backwards = staged(going_on.repartitionByRange(going_on.count() // bucket + 1, F.substring("right", 1, ANCHOR_BYTES), "left")
+                       .mapInArrow(_compare_bucket(length, backwards=True), "row bigint, start int, passages int, low bigint, high bigint"),
+                       "compared-backwards")
+    across = backwards.where("low IS NOT NULL")
     twice = staged(across.groupBy("low", "high").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("low", "high"),
                    "repeated-across")
-    parts = [wholes, compared.where("low IS NULL").select("row", "start", "passages"),
+    found_runs = compared.where("left IS NULL").unionByName(backwards.where("low IS NULL"), allowMissingColumns=True)
+    parts = [wholes, found_runs.select("row", "start", "passages"),
              across.join(broadcast_if_small(twice), ["low", "high"]).select("row", "start", "passages")]
     return parts[0].union(parts[1]).union(parts[2]).select(
         "row", "start", (F.col("passages") + F.lit(length - 1)).alias("length"))

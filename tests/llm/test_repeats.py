@@ -6,10 +6,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
 from tableforge.llm.chunks import chunk_ends, remove_repeated_chunks
 from tableforge.llm.lines import remove_repeated_lines
-from tableforge.llm.repeated_text import multikey_order, remove_repeated_text
+from tableforge.llm.repeated_text import _compare_bucket, multikey_order, remove_repeated_text, repeated_passages
+from tableforge.llm.spans import keyed, without_spans
 
 
 def prose(draw, size):
@@ -43,6 +46,28 @@ def test_passages_match_brute_force(documents):
     assert [g[1:] for g in got] == want
 
 
+@pytest.mark.parametrize("bucket", [7, 60])
+def test_groups_that_run_across_buckets_match_brute_force(documents, bucket):
+    draw = random.Random(8)
+    passage, ends = prose(draw, 80), [prose(draw, 12) for _ in range(6)]
+    rows = [" ".join([prose(draw, 30), draw.choice(ends)[-draw.randint(1, 40):]]) + passage + draw.choice(ends)[:draw.randint(0, 40)]
+            + prose(draw, 30) for _ in range(150)]
+    texts = keyed(documents(list(enumerate(rows))))
+    got = sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept))
+                 for r in without_spans(texts, repeated_passages(texts, bucket=bucket)).collect())
+    assert [g[1:] for g in got] == passages_removed([t.encode() for t in rows])
+
+
+def test_a_common_passage_leaves_few_rows_to_compare_again():
+    draw = np.random.default_rng(9)
+    # the passage ends 100 bytes after the anchor, and each text goes on in its own way
+    before, after = bytes(draw.integers(0, 256, 150, dtype=np.uint8)), bytes(draw.integers(0, 256, 100, dtype=np.uint8))
+    size = 3000
+    table = pa.table({"row": range(size), "start": pa.array([0] * size, pa.int32()), "passages": pa.array([120] * size, pa.int32()),
+                      "left": [before] * size, "right": [after + bytes(draw.integers(0, 256, 69, dtype=np.uint8)) for _ in range(size)]})
+    assert sum(len(batch) for batch in _compare_bucket(200)(table.to_batches())) < 2 * size
+
+
 def test_multikey_order_sorts_by_all_tokens():
     keys = np.random.default_rng(1).integers(0, 4, (5000, 4), dtype=np.uint64)
     assert keys[multikey_order(keys)].tolist() == sorted(keys.tolist())
